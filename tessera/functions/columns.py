@@ -64,14 +64,14 @@ def plain_decimal(col: str | Column) -> Column:
     point and digits); anything else, including empty text, is null."""
     c = F.col(col) if isinstance(col, str) else col
     ok = c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    return F.when(ok, F.try_cast(c, "double"))
+    return F.when(ok, c.try_cast("double"))
 
 
 def decimal_comma_number(col: str | Column) -> Column:
     """Double from text written with a decimal comma (``15,6686``); else null."""
     c = F.col(col) if isinstance(col, str) else col
     ok = c.rlike(r"^-?[0-9]+(,[0-9]+)?$")
-    return F.when(ok, F.try_cast(F.translate(c, ",", "."), "double"))
+    return F.when(ok, F.translate(c, ",", ".").try_cast("double"))
 
 
 def within_tolerance(pred: str | Column, label: str | Column, tol: float) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -23,6 +24,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (datetime.date, datetime.datetime, pd.Timestamp)):
+        return pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -57,7 +60,8 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(v) if not isinstance(v, (int, float)) else "", v if isinstance(v, (int, float)) else 0)
+    return tuple((v is None, str(v) if not isinstance(v, (int, float)) else "",
+                  round(v, 6) if isinstance(v, (int, float)) else 0)
                  for v in row)
 
 
