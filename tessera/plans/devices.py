@@ -15,7 +15,8 @@ from tessera.functions.columns import unit_hash
 from tessera.operators.correlation import pair_correlations
 from tessera.operators.profile import column_profile, describe_columns, pair_density
 from tessera.operators.ranking import rank_rows, top_groups_by_distinct
-from tessera.sources.readings_json import READING_COLUMNS
+from tessera.sources.readings_json import (READING_COLUMNS, parse_reading_lines, quarantined_lines,
+                                           valid_readings)
 from tessera.sources.tables import read_table
 
 TABLE = "device_readings"
@@ -198,6 +199,29 @@ def approx_co2_quantiles(spark: SparkSession, data_dir: str,
                                    for i, name in enumerate(["q25", "q50", "q75", "q95"])]))
 
 
+# -- JSON feed ingest --------------------------------------------------------------------
+
+def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_reading_lines(read_table(spark, data_dir, "device_feed"), "line",
+                               ("source_file", "line_number"))
+
+
+def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from the raw JSON feed: one row per distinct valid record."""
+    return valid_readings(parsed_feed(spark, data_dir))
+
+
+def write_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
+    """Write the typed readings and the quarantined lines. Each output is
+    replaced whole through Spark's commit protocol, so a rerun after a stop
+    neither loses nor repeats records."""
+    parsed = parsed_feed(spark, data_dir).cache()
+    valid_readings(parsed).write.mode("overwrite").parquet(f"{out_dir}/readings")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    parsed.unpersist()
+    return f"{out_dir}/readings", f"{out_dir}/quarantine"
+
+
 # -- reference SQL over a view named device_readings ------------------------------------
 
 def _ranked_sql(where: str, limit: int | None, key: str = "cca3") -> str:
@@ -287,3 +311,25 @@ PAIR_DENSITY_SQL = (
         f"SELECT '{a}' AS col_a, '{c}' AS col_b, b_{a} AS bin_a, b_{c} AS bin_b, count(*) AS rows "
         f"FROM g WHERE b_{a} IS NOT NULL AND b_{c} IS NOT NULL GROUP BY b_{a}, b_{c}"
         for i, a in enumerate(_DENSITY_COLUMNS) for c in _DENSITY_COLUMNS[i + 1:]))
+
+_JSON_FIELDS = [("device_id", "int"), ("device_name", "str"), ("ip", "str"), ("cca2", "str"), ("cca3", "str"),
+                ("cn", "str"), ("latitude", "num"), ("longitude", "num"), ("scale", "str"), ("temp", "int"),
+                ("humidity", "int"), ("battery_level", "int"), ("c02_level", "int"), ("lcd", "str"),
+                ("timestamp", "int")]
+
+
+def _json_field(name: str, kind: str) -> str:
+    t = f"json_type(line, '$.{name}')"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(line, '$.{name}') AS BIGINT) END AS {name}"
+    if kind == "num":
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(line, '$.{name}') AS DOUBLE) "
+                f"END AS {name}")
+    return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(line, '$.{name}') END AS {name}"
+
+
+# The feed SQL reads a view named device_feed.
+FEED_INGEST_SQL = (
+    "SELECT DISTINCT * FROM (SELECT " + ", ".join(_json_field(n, k) for n, k in _JSON_FIELDS)
+    + " FROM device_feed WHERE json_valid(line) AND json_type(line) = 'OBJECT') p "
+    "WHERE device_id IS NOT NULL AND timestamp IS NOT NULL")

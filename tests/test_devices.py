@@ -87,3 +87,34 @@ def test_approx_quantiles_within_bound(spark, sf001):
             at_or_below = sum(1 for x in vals if x <= v)
             assert below <= math.ceil(q * n) + 0.01 * n
             assert at_or_below >= math.ceil(q * n) - 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_ingest_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(D.feed_ingest(spark, data_dir), duck(data_dir, D.FEED_INGEST_SQL), rel=1e-12)
+
+
+def test_feed_parse_rules(spark):
+    # made-up feed lines covering the validity and type rules
+    lines = [
+        '{"device_id": 1, "timestamp": 5, "temp": "21", "device_name": "a", "fw": "x"}',
+        '{"device_id": 1, "timestamp": 5, "temp": "21", "device_name": "a"}',
+        '{"device_id": 2, "timestamp": 6, "latitude": 52, "cn": "C\\u00f4te", "lcd": null}',
+        '{"device_id": "3", "timestamp": 7}',
+        '{"device_id": 4}',
+        '{"device_id": 5, "timestamp": 8',
+        '',
+        'upstream error 502',
+        '[1, 2]',
+    ]
+    df = spark.createDataFrame([("f", i + 1, ln) for i, ln in enumerate(lines)],
+                               "source_file string, line_number int, line string")
+    from tessera.sources.readings_json import parse_reading_lines, quarantined_lines, valid_readings
+    parsed = parse_reading_lines(df, "line", ("source_file", "line_number"))
+    good = valid_readings(parsed).orderBy("device_id").collect()
+    assert [r["device_id"] for r in good] == [1, 2]
+    assert good[0]["temp"] is None and good[0]["device_name"] == "a"
+    assert good[1]["latitude"] == 52.0 and good[1]["cn"] == "Côte"
+    bad = quarantined_lines(parsed).collect()
+    assert sorted(r["line_number"] for r in bad) == [4, 5, 6, 7, 8, 9]
