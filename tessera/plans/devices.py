@@ -211,6 +211,11 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(parsed_feed(spark, data_dir))
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that give no reading, with file, line number, text and reason."""
+    return quarantined_lines(parsed_feed(spark, data_dir))
+
+
 def write_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
     """Write the typed readings and the quarantined lines. Each output is
     replaced whole through Spark's commit protocol, so a rerun after a stop

@@ -67,6 +67,11 @@ def image_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_images(spark, data_dir).select(KEY, "label", to_grid().alias("grid"))
 
 
+def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed images with the reason each was refused."""
+    return validate(images(spark, data_dir))[1]
+
+
 def write_validated(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
     """Write the validated grids and the quarantine (each overwritten whole)."""
     valid, bad = validate(images(spark, data_dir))

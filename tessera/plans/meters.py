@@ -63,6 +63,11 @@ def load_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_loads(raw_loads(spark, data_dir))[0]
 
 
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable load texts and conflicting repeated readings."""
+    return parse_loads(raw_loads(spark, data_dir))[1]
+
+
 def write_load_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
     """Write the parsed table and the quarantine. Both are overwritten as a
     whole, so rerunning after a stop never duplicates rows."""
