@@ -139,7 +139,7 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, max_k: int = 99, seed: int =
 
 def _forest(features: str) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=features, labelCol="label", numTrees=FOREST_TREES,
-                                  maxDepth=FOREST_DEPTH, seed=SEED)
+                                  maxDepth=FOREST_DEPTH, seed=SEED, maxMemoryInMB=1024)
 
 
 def _timed_fit(estimator, df: DataFrame, name: str):
