@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, packing, quality, token_codes, toxicity
+from tessera.llm import decontaminate, language, packing, passage_dedup, quality, suffix_dedup, token_codes, toxicity
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -31,6 +31,11 @@ def with_checksum(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice or more."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items; from a twentieth of its words on it is contaminated."""
     hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -59,6 +64,12 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur twice or more."""
+    left = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every document, cut if longer, in training sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, WORD_BPE), WORD_BPE_END)
