@@ -20,12 +20,15 @@ WORDS = 35
 _GRAM = 10
 
 
-def _words(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(block))
-    words = lists.flatten().dictionary_encode()
+def word_values(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word that ASCII white space parts, and the cuts between texts."""
+    lists = pc.ascii_split_whitespace(block)
+    flat, offsets = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    worded = pc.not_equal(flat, "")
+    words = flat.filter(worded).dictionary_encode()
     values = np.array([xxhash.xxh64_intdigest(word) for word in words.dictionary.to_pylist()], U64)
-    cuts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    return values[words.indices.to_numpy()], cuts.astype(np.int64)
+    cuts = np.concatenate([[0], np.cumsum(worded.to_numpy(zero_copy_only=False))])[offsets]
+    return values[words.indices.to_numpy()], cuts
 
 
 def _packed(text: str, start: np.ndarray, end: np.ndarray) -> list[bytes]:
@@ -72,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WORDS, gram: int = _
                 [batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.string())))],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    kind = PassageKind(length, gram, _words, _packed, _repeated(length))
+    kind = PassageKind(length, gram, word_values, _packed, _repeated(length))
     kind_id = docs.schema["doc_id"].dataType.simpleString()
     return with_spans(docs, kind).select("doc_id", "text", "spans").mapInArrow(
         cut, f"doc_id {kind_id}, n_words bigint, n_removed bigint, kept string")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, packing, passage_dedup, quality, suffix_dedup, token_codes, toxicity
+from tessera.llm import chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, quality, suffix_dedup, token_codes, toxicity
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -64,6 +64,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their shingles, and which document of each stays."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice or more."""
     left = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -73,3 +78,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every document, cut if longer, in training sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, WORD_BPE), WORD_BPE_END)
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Format conversations whose ``rows`` follow each other by ``turn``, and digest what a trainer reads back.
+
+    Each row answers the one before it; rows of one turn stand by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    place = F.row_number().over(order).cast("bigint")
+    messages = rows.select(
+        F.col("conv_id").alias("tree_id"), place.alias("message_id"), (place - 1).alias("parent_id"), "role", "text",
+        F.lit(0.0).alias("score"))
+    read = chat_trees.read_conversations(chat_trees.format_conversations(messages))
+    turns = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
