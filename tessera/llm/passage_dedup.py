@@ -6,15 +6,13 @@ to the minimiser's bucket, where sorting the windows counts them exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tessera.llm.repeats import U64, PassageKind, covered, distinct_strings, with_spans
+from tessera.llm.repeats import U64, PassageKind, covered, distinct_strings, map_with_spans
 
 WORDS = 35
 _GRAM = 10
@@ -50,32 +48,21 @@ def _repeated(length: int):
     return repeated
 
 
+def _cut(data: bytes, spans: np.ndarray | None) -> tuple[int, int, str]:
+    words = data.split()
+    if spans is None:
+        return len(words), 0, b" ".join(words).decode()
+    gone = covered(spans, len(words))
+    return len(words), int(gone.sum()), b" ".join(word for word, out in zip(words, gone.tolist()) if not out).decode()
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = WORDS, gram: int = _GRAM) -> DataFrame:
     """Remove every word covered by a passage of ``length`` words that also starts anywhere else in ``docs``.
 
     Words are what ASCII white space parts, unchanged; whole texts are judged
     as they came and no passage crosses texts. Null texts have no words, and
-    repeated rows remove each other. Returns ``doc_id``, ``n_words``,
-    ``n_removed`` and ``kept``, the other words joined by single spaces.
+    repeated rows remove each other. Returns ``other`` (the row without its
+    text), ``n_words``, ``n_removed`` and ``kept``, the other words joined by single spaces.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                words = text.as_buffer().to_pybytes().split()
-                removed, left = 0, words
-                if spans.is_valid:
-                    edges = np.stack([spans.values.field(name).to_numpy() for name in ("start", "end")], axis=1)
-                    gone = covered(edges, len(words))
-                    removed, left = int(gone.sum()), [word for word, out in zip(words, gone.tolist()) if not out]
-                rows.append((len(words), removed, b" ".join(left).decode()))
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.string())))],
-                ["doc_id", "n_words", "n_removed", "kept"])
-
     kind = PassageKind(length, gram, word_values, _packed, _repeated(length))
-    kind_id = docs.schema["doc_id"].dataType.simpleString()
-    return with_spans(docs, kind).select("doc_id", "text", "spans").mapInArrow(
-        cut, f"doc_id {kind_id}, n_words bigint, n_removed bigint, kept string")
+    return map_with_spans(docs, kind, _cut, "n_words bigint, n_removed bigint, kept string")

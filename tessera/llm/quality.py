@@ -91,5 +91,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     enough = F.col("left") >= (1 - MAX_REMOVED_SHARE) * F.col("n_words")
-    return step7.select("doc", "cleaned", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                        base_failed.alias("base_failed"), (~base_failed & enough).alias("kept"))
+    # a generator's output can't be pushed down, so a filter on it doesn't repeat the steps above
+    return step7.select(F.inline(F.array(F.struct(
+        "doc", "cleaned", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), (~base_failed & enough).alias("kept")))))

@@ -33,7 +33,8 @@ def with_checksum(documents: DataFrame) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice or more."""
-    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).drop("kept")
+    left = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("other.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice or more."""
-    left = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    left = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("other.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tessera.llm.words import blocks
 from tessera.session import fresh_dir
@@ -229,6 +231,27 @@ def covered(spans: np.ndarray, size: int) -> np.ndarray:
 
 
 def with_spans(docs: DataFrame, kind: PassageKind) -> DataFrame:
-    """``docs`` as ``doc_id`` and ``text``, null texts as empty, with the ``spans`` of each, null where none repeats."""
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """The ``text`` of each row, null as empty, its ``other`` columns, and the ``spans`` that repeat, null if none does."""
+    other = F.struct(*[F.col(name) for name in docs.columns if name != "text"])
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), other.alias("other"),
+                        F.coalesce("text", F.lit("")).alias("text"))
     return keyed.join(repeated_spans(keyed.select("key", "text"), kind), "key", "left").drop("key")
+
+
+def map_with_spans(docs: DataFrame, kind: PassageKind, cut: Callable[[bytes, np.ndarray | None], tuple], columns: str) -> DataFrame:
+    """``other`` and the ``columns`` that ``cut`` makes of each text and its spans, as (start, end) rows or None."""
+    made = T.StructType.fromDDL(columns)
+    types = to_arrow_schema(made)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
+                edges = np.stack([spans.values.field(name).to_numpy() for name in ("start", "end")], axis=1) if spans.is_valid else None
+                rows.append(cut(text.as_buffer().to_pybytes(), edges))
+            values = list(zip(*rows)) or [()] * len(types)
+            yield pa.RecordBatch.from_arrays([batch.column("other"), *(pa.array(x, t.type) for x, t in zip(values, types))],
+                                             ["other", *types.names])
+
+    found = with_spans(docs, kind).select("other", "text", "spans")
+    return found.mapInArrow(run, T.StructType([found.schema["other"], *made.fields]))

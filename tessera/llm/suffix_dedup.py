@@ -9,13 +9,11 @@ are compared byte by byte before they count.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.repeats import U64, PassageKind, PrefixHashes, covered, distinct_strings, with_spans
+from tessera.llm.repeats import U64, PassageKind, PrefixHashes, covered, distinct_strings, map_with_spans
 
 LENGTH = 200
 _GRAM = 50
@@ -111,34 +109,23 @@ def _repeated(length: int):
     return repeated
 
 
+def _cut(data: bytes, spans: np.ndarray | None) -> tuple[int, int, int, str, str]:
+    if spans is None:
+        return len(data), 0, 0, hashlib.sha256(data).hexdigest(), data.decode()
+    gone = covered(spans, len(data))
+    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+    runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+    return len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = _GRAM) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else in ``docs``.
 
     Whole texts are judged as UTF-8 and as they came; no string crosses texts.
     Null texts count as empty, and repeated rows remove each other. Returns
-    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (longest removed runs),
-    ``kept_sha256`` and ``kept``, the bytes that are left; a cut may fall inside a character.
+    ``other`` (the row without its text), ``n_bytes``, ``n_removed``,
+    ``n_spans`` (longest removed runs), ``kept_sha256`` of the bytes left, and
+    ``kept``, their text without the rest of any character that was cut.
     """
     kind = PassageKind(length, gram, _bytes, _strings, _repeated(length))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                data, removed, runs = text.as_buffer().to_pybytes(), 0, 0
-                if spans.is_valid:
-                    edges = np.stack([spans.values.field(name).to_numpy() for name in ("start", "end")], axis=1)
-                    gone = covered(edges, len(data))
-                    removed, runs = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                else:
-                    kept = data
-                rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, types))],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    kind_id = docs.schema["doc_id"].dataType.simpleString()
-    return with_spans(docs, kind).select("doc_id", "text", "spans").mapInArrow(
-        cut, f"doc_id {kind_id}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+    return map_with_spans(docs, kind, _cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")
