@@ -17,26 +17,25 @@ from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text: str, names: list[str]) -> DataFrame:
-    """Columns ``names`` with a new text, and its length where documents carry ``n_chars``."""
+def _with_text(judged: DataFrame, row: str, text: str, names: list[str]) -> DataFrame:
+    """Columns ``names`` of the struct ``row`` with a new text, and its length where documents carry ``n_chars``."""
     new = {"text": F.col(text), "n_chars": F.length(text).cast("bigint")}
-    return docs.select(*[new[name].alias(name) if name in new else F.col(f"doc.{name}") for name in names])
+    return judged.select(*[new[name].alias(name) if name in new else F.col(f"{row}.{name}") for name in names])
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failed lines, and documents that fail the quality rules."""
-    return _with_text(quality.judge_documents(docs).where("kept"), "cleaned", docs.columns)
+    return _with_text(quality.judge_documents(docs).where("kept"), "doc", "cleaned", docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove strings of 200 bytes that occur twice or more; what is left of a cut character becomes U+FFFD."""
-    left = suffix_dedup.remove_repeated_bytes(docs).select("doc_id", F.decode("kept", F.lit("UTF-8")).alias("left"))
-    return _with_text(docs.select("doc_id", F.struct("*").alias("doc")).join(left, "doc_id"), "left", docs.columns)
+    """Remove strings of 200 bytes that occur twice or more."""
+    return _with_text(suffix_dedup.remove_repeated_bytes(docs), "other", "kept", docs.columns)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
