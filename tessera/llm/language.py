@@ -94,16 +94,17 @@ def train(docs: DataFrame, entries: int = MODEL_ENTRIES) -> LanguageModel:
     if not languages:
         return LanguageModel([], {}, {}, [])
     words = docs.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    path = fresh_dir(spark, "word-counts")
+    root = fresh_dir(spark, "language-counts")
     (words.groupBy("word").agg(*[F.count_if(F.col("lang") == name).alias(column)
-                                 for name, column in zip(languages, columns)]).write.parquet(path))
-    counts = spark.read.parquet(path)
+                                 for name, column in zip(languages, columns)]).write.parquet(f"{root}/words"))
+    counts = spark.read.parquet(f"{root}/words")
     length = F.length("word")
     grams = F.flatten(F.array(*[
         F.transform(F.when(length >= size, F.sequence(F.lit(1), length - size + 1)).otherwise(F.array().cast("array<int>")),
                     lambda at, size=size: F.substring("word", at, F.lit(size))) for size in NGRAM_SIZES]))
-    ngrams = (counts.select(F.explode(grams).alias("ngram"), *columns).groupBy("ngram")
-              .agg(*[F.sum(column).alias(column) for column in columns]))
+    (counts.select(F.explode(grams).alias("ngram"), *columns).groupBy("ngram")
+     .agg(*[F.sum(column).alias(column) for column in columns]).write.parquet(f"{root}/ngrams"))
+    ngrams = spark.read.parquet(f"{root}/ngrams")
     totals = counts.agg(*[F.sum(column) for column in columns]).first()
     return LanguageModel(languages, _most_frequent(counts, "word", columns, entries),
                          _most_frequent(ngrams, "ngram", columns, entries), [total or 0 for total in totals])
