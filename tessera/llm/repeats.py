@@ -132,10 +132,16 @@ def _all_stretches(docs: DataFrame, kind: PassageKind) -> DataFrame:
     return docs.mapInArrow(find, _FOUND)
 
 
-def _settled(found: DataFrame) -> DataFrame:
-    """Stretches whose anchor occurs twice or more, with ``equal`` (all stretches of the anchor are) and their number."""
-    anchors = (found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-               .where(F.col("times") > 1).select("anchor", "times", (F.col("least") == F.col("most")).alias("equal")))
+def _settled(found: DataFrame, path: str) -> DataFrame:
+    """Stretches whose anchor occurs twice or more, with ``equal`` (all stretches of the anchor are) and their number.
+
+    The counts are written to ``path`` first: both sides of the join are then
+    dealt anew, so that Spark can split the rows of a frequent anchor.
+    """
+    (found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("whole").alias("least"), F.max("whole").alias("most"))
+     .where(F.col("times") > 1).select("anchor", "times", (F.col("least") == F.col("most")).alias("equal"))
+     .write.parquet(path))
+    anchors = found.sparkSession.read.parquet(path)
     return found.select("key", "start", "windows", "anchor").join(anchors, "anchor")
 
 
@@ -197,11 +203,11 @@ def repeated_spans(docs: DataFrame, kind: PassageKind) -> DataFrame:
     All windows of a stretch hold its anchor, so the repeated ones cover it without a gap.
     """
     spark, root = docs.sparkSession, fresh_dir(docs.sparkSession, "repeats")
-    _settled(_all_stretches(docs, kind)).write.parquet(f"{root}/marks")
+    _settled(_all_stretches(docs, kind), f"{root}/anchors").write.parquet(f"{root}/marks")
     marks = spark.read.parquet(f"{root}/marks")
     _open_strings(docs, marks.where("not equal"), kind).write.parquet(f"{root}/open")
     opened = spark.read.parquet(f"{root}/open")
-    single = _settled(opened.where("string is null").withColumn("whole", F.col("anchor")))
+    single = _settled(opened.where("string is null").withColumn("whole", F.col("anchor")), f"{root}/windows")
     end = F.col("start") + F.col("windows") + (kind.length - 1)
     spans = (marks.where("equal").select("key", "start", end.alias("end"))
              .unionByName(single.select("key", "start", end.alias("end")))
