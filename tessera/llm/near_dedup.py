@@ -167,7 +167,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     _sketches(texts).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
     same_set = ["n_shingles", "sum", "xor"]
-    sets = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first")))
+    (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
+     .write.parquet(f"{root}/sets"))
+    # read back, the join with it below is dealt anew and Spark can split a large group of copies
+    sets = spark.read.parquet(f"{root}/sets")
     firsts = sketches.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band", "left_semi")
