@@ -63,14 +63,14 @@ def plain_decimal(col: str | Column) -> Column:
     """Double from text that is a plain decimal number (sign, digits, optional
     point and digits); anything else, including empty text, is null."""
     c = F.col(col) if isinstance(col, str) else col
-    ok = c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    ok = c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     return F.when(ok, c.try_cast("double"))
 
 
 def decimal_comma_number(col: str | Column) -> Column:
     """Double from text written with a decimal comma (``15,6686``); else null."""
     c = F.col(col) if isinstance(col, str) else col
-    ok = c.rlike(r"^-?[0-9]+(,[0-9]+)?$")
+    ok = c.rlike(r"^-?[0-9]+(,[0-9]+)?\z")
     return F.when(ok, F.translate(c, ",", ".").try_cast("double"))
 
 

@@ -60,9 +60,9 @@ def test_ensemble_leaderboard_laws(spark, sf001):
 
 def test_knn_search_brute_force(spark, sf001):
     got = CM.knn_search(spark, sf001).toPandas().set_index("k")
-    from tessera.operators.sampling import assign_folds, stratified_split
+    from tessera.operators.sampling import stratified_split
     raw = stratified_split(K.accounts(spark, sf001), K.KEY, K.LABEL, 0.2, K.SEED).dropna(subset=K.FEATURES)
-    folds = assign_folds(raw.where("split = 'train'"), K.KEY, 5, K.SEED, K.LABEL).select(K.KEY, "fold")
+    folds = K.fold_assignment(spark, sf001, 5)
     pdf = raw.join(folds, K.KEY, "left").toPandas()
     train = pdf[pdf.split == "train"]
 
