@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Sever
         return None
     size = data["found"].map(len).to_numpy(np.int64)
     grades = grades * np.where(size > np.median(size[grades == 1]), 2, 1)
-    cells, counts = np.unique(np.repeat(np.arange(len(data)), size) * len(place) + np.concatenate(data["found"].to_list()),
+    cells, counts = np.unique(np.repeat(np.arange(len(data)), size) * len(place) + np.concatenate(data["found"].to_list()).astype(np.int64),
                               return_counts=True)
     weights, thresholds = fit_thresholds(cells // len(place), cells % len(place), counts.astype(float), grades, len(place))
     return SeverityModel(dict(zip(place, weights.tolist())), thresholds)
