@@ -7,8 +7,9 @@ insult counts like its stem.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,16 @@ def word_features(word: str) -> list[str]:
     return [f"{word}$", *(word[:size] for size in STEM_SIZES if len(word) >= size)]
 
 
+def _found_by_text(texts: pa.Array, features_of: Callable[[str], list]) -> Iterator[list]:
+    """For each text what ``features_of`` gives for its words, asked once for each distinct word of a block."""
+    for block in blocks(texts):
+        words, codes, cuts = letter_words(block)
+        own = [features_of(word) if word else [] for word in words]
+        marked = np.array([bool(x) for x in own], bool)[codes]
+        for start, end in pairwise(cuts.tolist()):
+            yield [x for code in codes[start:end][marked[start:end]].tolist() for x in own[code]]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -92,10 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Sever
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                words, _, _ = letter_words(pa.array([text.as_py()], pa.string()))
-                found.append(sorted({feature for word in words if word for feature in word_features(word)}))
+            found = [list(set(own)) for own in _found_by_text(batch.column("text"), word_features)]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))],
                                              ["toxic", "features"])
 
@@ -110,12 +118,10 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Sever
     shared = docs.sparkSession.sparkContext.broadcast(place)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_place = shared.value
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                words, codes, _ = letter_words(pa.array([text.as_py()], pa.string()))
-                own = [[shared.value[x] for x in word_features(word) if x in shared.value] for word in words]
-                found.append([x for code in codes.tolist() for x in own[code]])
+            found = list(_found_by_text(batch.column("text"), lambda word: [known_place[x] for x in word_features(word)
+                                                                            if x in known_place]))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))],
                                              ["toxic", "found"])
 
