@@ -1,7 +1,7 @@
 """Handwritten-digit images: validation and reshaping, ordered and random
 splits, nested samples, exact and approximate nearest neighbours, a k sweep,
-random forests on raw pixels and on principal components, and a landmark
-multidimensional-scaling embedding."""
+random forests on raw pixels and on principal components, and landmark
+embeddings (multidimensional scaling, t-SNE and locally linear)."""
 
 from __future__ import annotations
 
@@ -13,11 +13,12 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.embeddings import locally_linear, tsne
 from tessera.operators.neighbours import knn_join, neighbour_votes
 from tessera.operators.sampling import hash_rank, ordered_split, three_way_split
 from tessera.sources.tables import read_table
@@ -192,10 +193,11 @@ def pca_forest_comparison(spark: SparkSession, data_dir: str, keep: float = 0.95
     df = _pixel_vectors(spark, data_dir).cache()
     train = df.where(F.col("split") == "train")
     test = df.where(F.col("split") == "test")
-    m = components_for(_variance_ratios(train), keep)
     centre = StandardScaler(withMean=True, withStd=False, inputCol="_px", outputCol="_c").fit(train)
-    pca = PCA(k=m, inputCol="_c", outputCol="_pc").fit(centre.transform(train))
-    reduced = pca.transform(centre.transform(df)).cache()
+    pca = PCA(k=PIXELS, inputCol="_c", outputCol="_all").fit(centre.transform(train))
+    m = components_for(pca.explainedVariance.toArray(), keep)
+    first = VectorSlicer(inputCol="_all", outputCol="_pc", indices=list(range(m)))
+    reduced = first.transform(pca.transform(centre.transform(df))).select("label", "split", "_pc").cache()
     rows = []
     for name, frame, col, n_feat in (("raw", df, "_px", PIXELS), ("reduced", reduced, "_pc", m)):
         model, seconds = _timed_fit(_forest(col), frame.where(F.col("split") == "train"), name)
@@ -264,3 +266,23 @@ def mds_embedding(spark: SparkSession, data_dir: str, landmarks: int = 500, seed
     pinv_t = v[:, order] / np.sqrt(lam)
     mean_sq = d2.mean(axis=0)
     return df.mapInPandas(_mds_project(L, mean_sq, pinv_t), f"{KEY} long, label int, x double, y double")
+
+
+def tsne_embedding(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -> DataFrame:
+    """Every valid image on a two-dimensional map that keeps similar images together."""
+    return tsne(valid_images(spark, data_dir), KEY, "pixels", ["label"], perplexity, seed=SEED)
+
+
+def lle_embedding(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
+    """Every valid image in two dimensions, rebuilt by its five nearest images as in pixel space."""
+    return locally_linear(valid_images(spark, data_dir), KEY, "pixels", ["label"], neighbours, seed=SEED)
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test images that also occur in training, pixel for pixel, with the first such training image."""
+    df = split_images(spark, data_dir)
+    train = df.where("split = 'train'").groupBy("pixels").agg(
+        F.count("*").alias("copies"), F.min(F.struct(KEY, "label")).alias("first"))
+    test = df.where("split = 'test'").select(F.col(KEY).alias("test_id"), F.col("label").alias("test_label"), "pixels")
+    return test.join(train, "pixels").select("test_id", "test_label", "copies", F.col(f"first.{KEY}").alias("train_id"),
+                                             F.col("first.label").alias("train_label"))

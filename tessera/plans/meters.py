@@ -20,6 +20,7 @@ from tessera.functions.calendar import (day_label, day_name, interval_day, month
 from tessera.functions.columns import decimal_comma_number
 from tessera.operators.clustering import (assign, inertia_pair, kmeans_fit, relabel_by_centre,
                                           silhouettes)
+from tessera.operators.embeddings import tsne
 from tessera.sources.tables import read_table
 
 TABLE = "meter_loads"
@@ -211,6 +212,11 @@ def profile_pca(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(float(ratio[0])).alias("var_ratio1"), F.lit(float(ratio[1])).alias("var_ratio2"))
 
 
+def profile_tsne(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -> DataFrame:
+    """Each meter on a two-dimensional map that keeps similar daily curves together."""
+    return tsne(profile_vectors(spark, data_dir).cache(), "meter_id", "profile", perplexity=perplexity)
+
+
 def busiest_meter(curves: DataFrame) -> str | None:
     """The meter with the most complete days, ties to the smallest id."""
     row = (curves.where(F.col("readings") == SLOTS).groupBy("meter_id").count()
