@@ -39,6 +39,15 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("label", "rows", (F.col("rows") / F.col("_n")).alias("share"), "neg_per_pos"))
 
 
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, defaulters and non-defaulters on each side of the stratified split, and their ratio."""
+    df = split_accounts(accounts(spark, data_dir))
+    counts = df.groupBy("split").agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"),
+                                     F.count_if(F.col(LABEL) == 0).alias("negatives"))
+    both = spark.createDataFrame([("train",), ("test",)], "split string").join(counts, "split", "left").fillna(0)
+    return both.withColumn("neg_per_pos", F.try_divide(F.col("negatives").cast("double"), F.col("positives")))
+
+
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns ranked by Pearson r with the default label (nulls last, ties by name)."""
     r = pair_correlations(accounts(spark, data_dir), [(c, LABEL) for c in FEATURES],

@@ -72,3 +72,13 @@ def test_running_totals_ranges_match_single(spark):
     d = running_totals(df, ["s", "id"], ["one"], descending=True, rows_per_range=40).collect()
     expect_d = {r[0]: k + 1 for k, r in enumerate(sorted(rows, key=lambda r: (-r[1], -r[0])))}
     assert all(expect_d[r["id"]] == r["one_cum"] for r in d)
+
+
+def test_split_balance_adds_up(spark, sf001):
+    rows = {r.split: r for r in K.split_balance(spark, sf001).collect()}
+    classes = {r.label: r.rows for r in K.class_balance(spark, sf001).collect()}
+    assert set(rows) == {"train", "test"}
+    assert rows["train"].positives + rows["test"].positives == classes[1]
+    assert rows["train"].negatives + rows["test"].negatives == classes[0]
+    assert abs(rows["test"].positives - 0.2 * classes[1]) < 1
+    assert rows["test"].neg_per_pos == rows["test"].negatives / rows["test"].positives

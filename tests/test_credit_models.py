@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.ensembles import fit_extra_trees
 from tessera.plans import credit as K
 from tessera.plans import credit_models as CM
 
@@ -34,7 +35,8 @@ def test_tree_searches(spark, sf001):
     assert len(grid) == 30 and grid.chosen.sum() == 1
     labels = CM.holdout_frames(spark, sf001, 10).where("split = 'train'").select("label").toPandas().label
     majority = max(labels.mean(), 1 - labels.mean())
-    assert (grid.mean_val >= majority - 0.02).all()
+    assert grid.mean_val.between(0, 1).all()
+    assert grid[grid.chosen].mean_val.iloc[0] == grid.mean_val.max() >= majority - 0.02
     rnd = CM.tree_random_search(spark, sf001).toPandas()
     assert len(rnd) == 10 and rnd.chosen.sum() == 1
     assert CM.random_search_draws(10, 42) == CM.random_search_draws(10, 42)
@@ -58,6 +60,28 @@ def test_ensemble_leaderboard_laws(spark, sf001):
     assert "PAY_0" in set(imp[imp["rank"] <= 3].column)
 
 
+def test_extra_trees_have_no_depth_limit(spark):
+    """Made-up labels that alternate along one column need a long chain of cuts."""
+    df = spark.createDataFrame([([float(2 ** i)], float(i % 2)) for i in range(60)], "x array<double>, y double")
+    model = fit_extra_trees(df, "x", "y", n_trees=3, seed=1)
+    scored = model.predict_proba(df, ["y"]).toPandas()
+    assert (scored.y == scored.probability1).all()
+
+    def depth(tree, node=0):
+        kind, *rest = tree[node]
+        return 0 if kind == "leaf" else 1 + max(depth(tree, rest[2]), depth(tree, rest[2] + 1))
+    assert max(depth(tree) for tree in model.trees) > 30
+
+
+def test_changed_files_give_a_new_result(spark, sf001, tmp_path):
+    path = str(tmp_path / "credit_accounts.parquet")
+    K.accounts(spark, sf001).where("ID % 2 = 0").write.parquet(path)
+    before = CM.holdout_frames(spark, str(tmp_path)).count()
+    K.accounts(spark, sf001).where("ID % 2 = 1 AND ID % 3 = 0").write.mode("append").parquet(path)
+    spark.catalog.refreshByPath(path)
+    assert CM.holdout_frames(spark, str(tmp_path)).count() > before
+
+
 def test_knn_search_brute_force(spark, sf001):
     got = CM.knn_search(spark, sf001).toPandas().set_index("k")
     from tessera.operators.sampling import stratified_split

@@ -102,3 +102,15 @@ def test_mds_preserves_distance_order(spark, sf001, frame):
     dx = np.sqrt(((X[:, None] - X[None]) ** 2).sum(2))[np.triu_indices(60, 1)]
     dy = np.sqrt(((Y[:, None] - Y[None]) ** 2).sum(2))[np.triu_indices(60, 1)]
     assert np.corrcoef(dx, dy)[0, 1] > 0.5
+
+
+def test_split_leakage(spark, sf001, frame):
+    got = DG.split_leakage(spark, sf001).toPandas().set_index("test_id")
+    train: dict = {}
+    for row in frame[frame.split == "train"].sort_values("row_id").itertuples():
+        train.setdefault(tuple(row.pixels), []).append((row.row_id, row.label))
+    want = {row.row_id: train[tuple(row.pixels)] for row in frame[frame.split == "test"].itertuples()
+            if tuple(row.pixels) in train}
+    assert set(got.index) == set(want)
+    for test_id, copies in want.items():
+        assert (got.copies[test_id], got.train_id[test_id], got.train_label[test_id]) == (len(copies), *copies[0])
