@@ -114,3 +114,10 @@ def test_split_leakage(spark, sf001, frame):
     assert set(got.index) == set(want)
     for test_id, copies in want.items():
         assert (got.copies[test_id], got.train_id[test_id], got.train_label[test_id]) == (len(copies), *copies[0])
+
+
+def test_forests_on_pixels_and_components(spark, sf001, frame):
+    got = DG.pca_forest_comparison(spark, sf001).toPandas().set_index("variant")
+    assert got.loc["raw", "features"] == DG.PIXELS
+    assert got.loc["reduced", "features"] == DG.pca_variance(spark, sf001).count()
+    assert got.accuracy.between(0.8, 1).all() and (got.train_seconds > 0).all()
