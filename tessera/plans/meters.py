@@ -166,7 +166,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, k: int = 6) -> DataFram
         "cluster", "size", "members", F.array(*[F.col(f"_s{i}") for i in range(SLOTS)]).alias("mean_curve"))
 
 
-def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 21), seeds: int = 4) -> DataFrame:
+def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 21), seeds: int = 10) -> DataFrame:
     """inertia, second-nearest inertia and silhouette of a k-means fixed point for
     each k. All clusterings are scored by one blocked silhouette pass."""
     vec = profile_vectors(spark, data_dir).cache()
