@@ -16,6 +16,9 @@ from tessera.llm.queries import WORD_BPE, WORD_BPE_END
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
+#: Documents that share this much of their shingles are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def _with_text(judged: DataFrame, row: str, text: str, names: list[str]) -> DataFrame:
     """Columns ``names`` of the struct ``row`` with a new text, and its length where documents carry ``n_chars``."""
@@ -30,7 +33,8 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return docs.join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    copies = near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,18 +27,13 @@ from tessera.session import fresh_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-#: With 24 bands of 5 registers, documents at the least similarity miss each other in all bands once in a million.
-BANDS, BAND_REGISTERS = 24, 5
-REGISTERS = BANDS * BAND_REGISTERS
+#: Of the pairs at the least similarity, this share may miss each other in all bands.
+MISSED_SHARE = 1e-6
+#: Bands are as wide as this many registers allow.
+SKETCH_REGISTERS = 128
 _RATE, _BASE, _TOP = 20.0, 1.001, (1 << 16) - 2
-#: Pairs are checked if the registers make this similarity or more likely: five standard errors below the least one.
-LIKELY_SIMILARITY = 0.68
 #: Members of a group that meet in one task; larger groups are cut into blocks.
 GROUP_BLOCK = 2_000
-_rng = np.random.default_rng(7)
-_FACTORS = _rng.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_BAND_FACTORS = _rng.integers(0, 1 << 63, BAND_REGISTERS, dtype=U64)
-_SHIFTS = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 
 
 def shingle_sets(block: pa.Array) -> Iterator[np.ndarray]:
@@ -50,42 +45,75 @@ def shingle_sets(block: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(hashes.of(at, np.minimum(at + SHINGLE_WORDS, end)))
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """SetSketch registers of a set of hashes; the larger of two registers is that of the union."""
-    if not len(shingles):
-        return np.zeros(REGISTERS, np.uint16)
-    low, least = (shingles >> U64(32)).astype(np.uint32), np.empty(REGISTERS, np.uint32)
-    for i in range(REGISTERS):
-        least[i] = (low * _FACTORS[i] + _SHIFTS[i]).min()
-    minima = -np.log1p(-(least + 0.5) / 2.0 ** 32) / _RATE
-    return np.clip(np.floor(1 - np.log(minima) / math.log(_BASE)), 0, _TOP).astype(np.uint16)
+class Sketcher:
+    """SetSketch registers and bands that find sets with a similarity of ``percent`` or more.
 
-
-def likely_similar(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, least: float) -> np.ndarray:
-    """Whether the joint likelihood of the registers is highest at a similarity of ``least`` or more.
-
-    The likelihood is concave in the similarity, so its slope at ``least`` decides.
+    Pairs are checked if their registers make the similarity ``likely`` or more:
+    five standard errors below the least one.
     """
-    more, fewer = (one > others).sum(axis=1), (one < others).sum(axis=1)
-    share = size / (size + sizes)
-    up, down = share - (1 - share) * least, (1 - share) - share * least
-    possible = (up > 0) & (down > 0)
-    up, down = np.where(possible, up, 1), np.where(possible, down, 1)
-    slope = (REGISTERS - more - fewer) / least - (1 - share) * more / up - share * fewer / down
-    return possible & (slope >= 0)
-
 
-def _sketches(docs: DataFrame) -> DataFrame:
+    def __init__(self, percent: int):
+        least = min(percent, 99) / 100
+
+        def bands(width: int) -> int:
+            return math.ceil(math.log(MISSED_SHARE) / math.log1p(-least ** width))
+
+        self.width = max(width for width in range(1, SKETCH_REGISTERS + 1)
+                         if width == 1 or width * bands(width) <= SKETCH_REGISTERS)
+        self.bands = bands(self.width)
+        self.registers = self.bands * self.width
+        self.likely = max(0.01, math.floor(100 * least - 500 * math.sqrt(least * (1 - least) / self.registers)) / 100)
+        rng = np.random.default_rng(7)
+        self._factors = rng.integers(0, 1 << 31, self.registers, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self._band_factors = rng.integers(0, 1 << 63, self.width, dtype=U64)
+        self._shifts = rng.integers(0, 1 << 32, self.registers, dtype=np.uint32)
+
+    def sketch(self, shingles: np.ndarray) -> np.ndarray:
+        """Registers of a set of hashes; the larger of two registers is that of the union."""
+        if not len(shingles):
+            return np.zeros(self.registers, np.uint16)
+        low, least = (shingles >> U64(32)).astype(np.uint32), np.empty(self.registers, np.uint32)
+        for i in range(self.registers):
+            least[i] = (low * self._factors[i] + self._shifts[i]).min()
+        minima = -np.log1p(-(least + 0.5) / 2.0 ** 32) / _RATE
+        return np.clip(np.floor(1 - np.log(minima) / math.log(_BASE)), 0, _TOP).astype(np.uint16)
+
+    def band_keys(self, registers: np.ndarray) -> np.ndarray:
+        """A hash for each band of a sketch."""
+        bands = (registers.reshape(self.bands, -1) * self._band_factors).sum(axis=1, dtype=U64)
+        return mix(bands + np.arange(self.bands, dtype=U64))
+
+    def likely_similar(self, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+        """Whether the joint likelihood of the registers is highest at a similarity of ``likely`` or more.
+
+        The likelihood is concave in the similarity, so its slope at ``likely`` decides.
+        """
+        more, fewer = (one > others).sum(axis=1), (one < others).sum(axis=1)
+        share = size / (size + sizes)
+        up, down = share - (1 - share) * self.likely, (1 - share) - share * self.likely
+        possible = (up > 0) & (down > 0)
+        up, down = np.where(possible, up, 1), np.where(possible, down, 1)
+        slope = (self.registers - more - fewer) / self.likely - (1 - share) * more / up - share * fewer / down
+        return possible & (slope >= 0)
+
+    def links(self, bucket: pd.DataFrame) -> np.ndarray:
+        """The first row of ``bucket`` that likely similarity leads to from each row."""
+        registers = np.frombuffer(b"".join(bucket["registers"]), np.uint16).reshape(-1, self.registers)
+        sizes = bucket["n_shingles"].to_numpy()
+        return group_components(len(bucket), lambda i, others: self.likely_similar(
+            registers[i], registers[others], sizes[i], sizes[others]))
+
+
+def _sketches(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for block in blocks(pc.fill_null(batch.column("text"), "")):
                 for own in shingle_sets(block):
-                    registers = sketch(own)
-                    bands = (registers.reshape(BANDS, -1) * _BAND_FACTORS).sum(axis=1, dtype=U64) + np.arange(BANDS, dtype=U64)
+                    registers = sketcher.sketch(own)
                     total, mixed = own.sum(dtype=U64), np.bitwise_xor.reduce(mix(own), initial=U64(0))
                     rows.append((len(own), total.view(np.int64), mixed.view(np.int64), registers.tobytes(),
-                                 mix(bands).view(np.int64)))
+                                 sketcher.band_keys(registers).view(np.int64)))
             columns = list(zip(*rows)) or [()] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, types))],
@@ -125,13 +153,6 @@ def _spanning_links(members: DataFrame, group: str, links: Callable[[pd.DataFram
     return (met.groupBy(F.pmod("meeting", F.lit(tasks)).alias("task")).applyInPandas(link, "a bigint, b bigint").distinct())
 
 
-def _likely_links(bucket: pd.DataFrame) -> np.ndarray:
-    registers = np.frombuffer(b"".join(bucket["registers"]), np.uint16).reshape(-1, REGISTERS)
-    sizes = bucket["n_shingles"].to_numpy()
-    return group_components(len(bucket), lambda i, others: likely_similar(
-        registers[i], registers[others], sizes[i], sizes[others], LIKELY_SIMILARITY))
-
-
 def _exact_links(percent: int) -> Callable[[pd.DataFrame], np.ndarray]:
     def links(group: pd.DataFrame) -> np.ndarray:
         sets = [own for block in blocks(pa.array(group["text"], pa.string())) for own in shingle_sets(block)]
@@ -163,8 +184,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     one has no component and is kept.
     """
     spark, root = docs.sparkSession, fresh_dir(docs.sparkSession, "near-duplicates")
+    sketcher = Sketcher(percent)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    _sketches(texts).write.parquet(f"{root}/sketches")
+    _sketches(texts, sketcher).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
     same_set = ["n_shingles", "sum", "xor"]
     (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("first"))
@@ -175,7 +197,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band", "left_semi")
     members = shared.join(firsts.select("doc_id", "n_shingles", "registers"), "doc_id")
-    likely = connected_components(_spanning_links(members, "band", _likely_links))
+    likely = connected_components(_spanning_links(members, "band", sketcher.links))
     groups = likely.select(F.col("node").alias("doc_id"), F.col("low").alias("likely")).unionByName(
         likely.select(F.col("low").alias("doc_id"), F.col("low").alias("likely")).distinct())
     close = _spanning_links(groups.join(texts, "doc_id"), "likely", _exact_links(percent))

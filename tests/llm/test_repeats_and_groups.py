@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import near_dedup, passage_dedup, repeats, suffix_dedup
 
 SCHEMA = "doc_id bigint, text string, kept string"
@@ -71,8 +72,8 @@ def test_repeated_passages(docs):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), sum(gone), kept)
 
 
-@pytest.mark.parametrize("block", [2_000, 4])
-def test_near_duplicates(docs, monkeypatch, block):
+@pytest.mark.parametrize("block, percent", [(2_000, 85), (4, 85), (2_000, 80)])
+def test_near_duplicates(docs, monkeypatch, block, percent):
     monkeypatch.setattr(near_dedup, "GROUP_BLOCK", block)
     sets = []
     for text in _texts():
@@ -82,13 +83,22 @@ def test_near_duplicates(docs, monkeypatch, block):
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     first[i] = first[j] = min(first[i], first[j])
-    got = {row.doc_id: row for row in near_dedup.near_duplicates(docs).collect()}
+    got = {row.doc_id: row for row in near_dedup.near_duplicates(docs, percent).collect()}
     assert [(got[i].n_shingles, got[i].component_id, got[i].kept) for i in range(len(sets))] == [
         (len(own), first[i], first[i] == i) for i, own in enumerate(sets)]
 
 
+def test_corpus_keeps_one_of_near_copies(spark):
+    """Made-up texts of 200 words; four changed words leave 176 of 216 shingles in common, 81 percent."""
+    words = [f"w{i}" for i in range(200)]
+    changed = ["x" if i in (30, 70, 110, 150) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeated_bytes(none).count() == 0
