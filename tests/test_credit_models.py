@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.ensembles import fit_extra_trees
+from tessera.operators.ensembles import fit_extra_trees, fit_extra_trees_grouped
 from tessera.plans import credit as K
 from tessera.plans import credit_models as CM
 
@@ -73,6 +73,21 @@ def test_extra_trees_have_no_depth_limit(spark):
     assert max(depth(tree) for tree in model.trees) > 30
 
 
+def test_grouped_forests_learn_from_all_rows(spark):
+    """A tree that may not split holds the share of positives among its training rows."""
+    df = spark.range(60_000).selectExpr("array(double(id)) AS x", "double(id % 3 = 0) AS y", "array(0) AS groups")
+    model, = fit_extra_trees_grouped(df, "x", "y", "groups", 1, n_trees=1, min_split=100_000)
+    assert model.trees == [{0: ("leaf", 20_000 / 60_000)}]
+
+
+def test_learning_curve_grows_forests_in_passes(spark, data_root, monkeypatch):
+    monkeypatch.setattr(CM, "PASS_ROWS", 150)
+    curve = CM.learning_curve(spark, f"{data_root}/sf0.001", (0.5, 1.0), 2).toPandas()
+    trees = curve[curve.model == "extra_trees"]
+    assert len(curve) == 6 and trees.train_rows.is_monotonic_increasing
+    assert (trees.mean_train == 1).all() and trees.mean_val.between(0.5, 1).all()
+
+
 def test_changed_files_give_a_new_result(spark, sf001, tmp_path):
     path = str(tmp_path / "credit_accounts.parquet")
     K.accounts(spark, sf001).where("ID % 2 = 0").write.parquet(path)
