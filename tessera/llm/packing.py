@@ -1,16 +1,17 @@
 """Best-fit decreasing packing of tokenised documents into sequences.
 
 Documents longer than a sequence are cut; all pieces are dealt at random into
-groups of about ``GROUP_PIECES``, and each group is packed on its own. A group
-leaves less than one sequence partly filled for want of small pieces, so the
-groups cost almost nothing in sequences and any number of them run side by side.
+groups of about ``GROUP_PIECES``, which are packed side by side. The emptiest
+sequences of all groups then meet in fewer groups and are packed again, unless that
+takes more sequences, until one group is left.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,10 @@ from tessera.llm.tokenise import encoder
 from tessera.session import fresh_dir
 
 GROUP_PIECES = 8192
+#: Of each group, the emptiest sequences with up to this share of its pieces are packed again.
+OPEN_SHARE = 0.25
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PLACED = _PIECES + ", sequence_id bigint, offset bigint"
 
 
 class OpenBins:
@@ -73,6 +77,17 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
+def emptiest(sequences: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Which pieces lie in the emptiest sequences: one at least, if any has room, and up to ``OPEN_SHARE`` of the pieces."""
+    _, place = np.unique(sequences, return_inverse=True)
+    filled, pieces = np.bincount(place, lengths), np.bincount(place)
+    order = np.argsort(filled, kind="stable")
+    taken = np.cumsum(pieces[order]) <= max(OPEN_SHARE * len(lengths), pieces[order[0]])
+    chosen = np.zeros(len(order), bool)
+    chosen[order] = taken & (filled[order] < capacity)
+    return chosen[place]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every whole ``text`` and its end id."""
 
@@ -105,11 +120,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     token_pieces(docs, tokenizer, end_id, capacity).write.parquet(path)
     pieces = spark.read.schema(_PIECES).parquet(path)
     groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
-
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    pieces = pieces.withColumns({"sequence_id": F.lit(None).cast("bigint"), "offset": F.lit(None).cast("bigint")})
+    root, first, placed = fresh_dir(spark, "sequences"), 0, []
+    while True:
+        packed = pieces.withColumn("group", dealt + F.lit(first)).groupBy("group").applyInPandas(
+            _filler(capacity, groups == 1), _PLACED + ", open boolean")
+        packed.write.parquet(f"{root}/{first}")
+        packed = spark.read.schema(_PLACED + ", open boolean").parquet(f"{root}/{first}")
+        placed.append(packed.where("not open").drop("open"))
+        if groups == 1:
+            return reduce(DataFrame.unionByName, placed)
+        pieces, first = packed.where("open").drop("open"), first + groups
+        groups = max(1, min(groups // 2, math.ceil(pieces.count() / GROUP_PIECES)))
+        dealt = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
+
+
+def _filler(capacity: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Packs a group, unless its pieces already lie in fewer sequences; but for the ``last`` group, the emptiest stay open."""
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = best_fit_decreasing(group["length"].to_numpy(), capacity)
-        return group.drop(columns="group").assign(sequence_id=(key[0] << 32) + bins, offset=offsets)
+        group, lengths = group.drop(columns="group"), group["length"].to_numpy()
+        bins, offsets = best_fit_decreasing(lengths, capacity)
+        if group["sequence_id"].isna().any() or bins.max() < group["sequence_id"].nunique():
+            group = group.assign(sequence_id=(key[0] << 32) + bins, offset=offsets)
+        return group.assign(open=False if last else emptiest(group["sequence_id"].to_numpy(), lengths, capacity))
 
-    dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    return (pieces.withColumn("group", dealt).groupBy("group")
-            .applyInPandas(fill, _PIECES + ", sequence_id bigint, offset bigint"))
+    return fill

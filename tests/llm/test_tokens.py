@@ -77,6 +77,15 @@ def test_packing(spark):
     assert rows["sequence_id"].nunique() <= sum(size) / 64 + 2
 
 
+def test_packing_fills_sequences_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    docs = spark.range(600).selectExpr("id AS doc_id", "'' AS text")
+    rows = packing.pack_documents(docs, _file(WORD_BPE), 1, capacity=32).toPandas()
+    assert sorted(rows["doc_id"]) == list(range(600))
+    assert not rows.duplicated(["sequence_id", "offset"]).any()
+    assert rows["sequence_id"].nunique() == 19
+
+
 @given(st.lists(st.integers(1, 50), max_size=200))
 @settings(max_examples=60, deadline=None)
 def test_best_fit_takes_the_tightest_bin(lengths):
