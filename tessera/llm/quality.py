@@ -41,7 +41,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     its failed lines), ``kept``, ``base_failed`` and the counts ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``: words
     in runs of three that the text has twice or more, which are told apart by
-    64-bit hashes with the run's place in the last bits.
+    64-bit hashes.
     """
     text = F.coalesce(F.col("doc.text"), F.lit(""))
     step1 = docs.select(F.struct("*").alias("doc")).select(
@@ -63,27 +63,21 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.array_join("good.line", "\n").alias("cleaned"),
         F.aggregate("good.words", F.lit(0), lambda total, n: total + n).alias("left"),
-        (F.size("worded") - F.size(F.array_distinct("worded"))).cast("bigint").alias("n_dup_lines"),
-        F.length(F.bin(F.size("words").cast("bigint"))).alias("bits"))
+        (F.size("worded") - F.size(F.array_distinct("worded"))).cast("bigint").alias("n_dup_lines"))
     counts = ["doc", "cleaned", "n_words", "word_chars", "n_symbols", "n_dup_lines", "left"]
 
     def run_key(word: Column, place: Column) -> Column:
         key = F.xxhash64(word, F.get("words", place + 1), F.get("words", place + 2))
-        return F.call_function("shiftleft", F.call_function("shiftright", key, F.col("bits")), F.col("bits")).bitwiseOR(
-            place.cast("bigint"))
+        return F.struct(key.alias("key"), place.cast("bigint").alias("place"))
 
     runs = F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
-    step5 = step4.select(*counts, "bits", F.sort_array(F.transform(runs, run_key)).alias("runs"))
+    step5 = step4.select(*counts, F.sort_array(F.transform(runs, run_key)).alias("runs"))
 
-    def same(a: Column, b: Column) -> Column:
-        bits = F.col("bits")
-        return F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
+    def same(run: Column, other: Column) -> Column:
+        return F.coalesce(run["key"] == F.get("runs", other)["key"], F.lit(False))
 
-    again = F.filter("runs", lambda run, i: F.coalesce(same(run, F.get("runs", i + 1)), F.lit(False))
-                     | F.coalesce(same(run, F.get("runs", i - 1)), F.lit(False)))
-    place_mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bits")) - 1
-    step6 = step5.select(
-        *counts, F.sort_array(F.transform(again, lambda run: run.bitwiseAND(place_mask))).alias("starts"))
+    again = F.filter("runs", lambda run, i: same(run, i + 1) | same(run, i - 1))
+    step6 = step5.select(*counts, F.sort_array(F.transform(again, lambda run: run["place"])).alias("starts"))
     covered = F.transform("starts", lambda start, i: F.least(
         F.lit(3).cast("bigint"), F.coalesce(F.get("starts", i + 1) - start, F.lit(3).cast("bigint"))))
     repeated = F.aggregate(covered, F.lit(0).cast("bigint"), lambda total, n: total + n)

@@ -27,6 +27,13 @@ def test_quality_rules(spark):
     assert quality.judge_documents(docs).where("kept").count() == sum(row.kept for row in rows.values())
 
 
+def test_runs_of_a_long_text_are_told_apart(spark):
+    """The hashes of the made-up runs at both ends differ in their last 19 bits alone."""
+    text = " ".join(["a88805 b c", *(f"n{i}" for i in range(1 << 18)), "a21782325 b c"])
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert quality.judge_documents(docs).first().n_repeat_words == 0
+
+
 def test_benchmark_hits(spark):
     words = [f"w{i}" for i in range(60)]
     item, short = " ".join(words[:30]), "Only three words"
