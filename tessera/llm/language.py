@@ -18,7 +18,7 @@ from tessera.session import fresh_dir
 
 UNKNOWN = "und"
 NGRAM_SIZES = (4, 3, 2, 1)
-#: The model keeps this many of the most frequent words, and as many n-grams.
+#: The model keeps this many of the most frequent words of each language, and as many n-grams.
 MODEL_ENTRIES = 100_000
 #: What one occurrence is worth before anything is seen.
 _PRIOR = 0.5
@@ -74,15 +74,15 @@ class LanguageModel:
                 yield self.languages[int(score.argmax())], float(odds.max() / odds.sum())
 
 
-def _most_frequent(counts: DataFrame, key: str, totals: list[str], entries: int) -> dict[str, list[int]]:
-    """The rows of the most frequent keys, ``entries`` at most; ties at the border stay out together."""
-    total = sum((F.col(name) for name in totals), F.lit(0))
-    sized = counts.withColumn("total", total)
-    n = sized.count()
-    if n > entries:
-        border = sized.agg(F.percentile_approx("total", 1 - entries / n, 10_000)).first()[0]
-        sized = sized.where(F.col("total") > border)
-    return {row[0]: list(row[1:]) for row in sized.orderBy(F.desc("total"), key).select(key, *totals).limit(entries).collect()}
+def _most_frequent(counts: DataFrame, key: str, languages: list[str], entries: int) -> dict[str, list[int]]:
+    """The rows of each language's ``entries`` most frequent keys; equal counts go by the key."""
+    sizes = counts.agg(*[F.count_if(F.col(name) > 0) for name in languages]).first()
+    small = [name for name, size in zip(languages, sizes) if size <= entries]
+    parts = [counts.where(" or ".join(f"{name} > 0" for name in small))] if small else []
+    for name, size in zip(languages, sizes):
+        if size > entries:
+            parts.append(counts.where(F.col(name) > 0).orderBy(F.desc(name), key).limit(entries))
+    return {row[0]: list(row[1:]) for part in parts for row in part.select(key, *languages).collect()}
 
 
 def train(docs: DataFrame, entries: int = MODEL_ENTRIES) -> LanguageModel:

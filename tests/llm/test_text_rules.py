@@ -94,6 +94,15 @@ def test_language_on_held_out_rows(spark):
     assert {row.lang_pred for row in none.collect()} == {"und"}
 
 
+def test_small_languages_keep_their_frequent_words(spark):
+    """Made-up words of two languages that share their letters; one has a hundred times the text."""
+    rows = [("large", "abc bca cab " * 100), ("small", "acb acb bac")]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"), entries=2)
+    docs = spark.createDataFrame([(1, "acb bac"), (2, "abc bca")], "doc_id bigint, text string")
+    assert set(model._words) == {"abc", "bca", "acb", "bac"}
+    assert [row.lang_pred for row in language.identify(docs, model).orderBy("doc_id").collect()] == ["small", "large"]
+
+
 def test_toxicity_on_held_out_rows(spark):
     docs = _made_up_docs(spark)
     model = toxicity.train(docs.select("doc_id", "text"), docs.where("doc_id % 4 <> 2").select("doc_id", "toxic"))
