@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, quality, suffix_dedup, token_codes, toxicity
+from tessera.llm import (
+    chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, quality, suffix_dedup, token_codes, toxicity, word_runs)
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -97,3 +98,13 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     return read.select(
         F.col("tree_id").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of words of each document, the one that repeats most often, and digests of all and of what is left."""
+    run = word_runs.strongest("runs")
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return word_runs.collapse_runs(docs).withColumn("run", run).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "run.start", "run.length", "run.period",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
