@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, quality, suffix_dedup, token_codes, toxicity, word_runs)
+    chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, phrases, quality, suffix_dedup, token_codes,
+    toxicity, word_runs)
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -108,3 +109,8 @@ def word_run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "run.start", "run.length", "run.period",
         F.expr("1000 * run.length div run.period").alias("exponent_milli"),
         F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
