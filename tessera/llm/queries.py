@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, phrases, quality, suffix_dedup, token_codes,
-    toxicity, word_runs)
+    chat_trees, decontaminate, language, near_dedup, packing, passage_dedup, phrases, quality, quality_model,
+    suffix_dedup, token_codes, toxicity, word_runs)
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -114,3 +114,11 @@ def word_run_digests(docs: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words stand together most beyond chance."""
     return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, learned from four fifths of the labels; the other documents are ``held_out``."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = quality_model.score(docs, quality_model.train(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
