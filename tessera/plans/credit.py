@@ -11,6 +11,7 @@ from tessera.operators.correlation import pair_correlations
 from tessera.operators.metrics import auc, pr_points, roc_points, threshold_sweep
 from tessera.operators.ranking import rank_rows
 from tessera.operators.sampling import assign_folds, stratified_split
+from tessera.sources.delimited import read_sheets
 from tessera.sources.tables import read_table
 
 TABLE = "credit_accounts"
@@ -21,6 +22,16 @@ FEATURES = (["LIMIT_BAL", "SEX", "EDUCATION", "MARRIAGE", "AGE", "PAY_0"]
             + [f"PAY_{i}" for i in range(2, 7)] + [f"BILL_AMT{i}" for i in range(1, 7)]
             + [f"PAY_AMT{i}" for i in range(1, 7)])
 
+#: Columns of an account sheet: amounts may need 64 bits, the others are small.
+SHEET_TYPES = {name: "int" if name.startswith(("SEX", "EDU", "MAR", "AGE", "PAY_")) and "AMT" not in name else "bigint"
+               for name in [KEY, *[name for name in FEATURES if name != "PAY_1"]]} | {LABEL: "int"}
+
+
+def sheet_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Typed account rows from sheets with a banner above the column names; an empty field is null."""
+    return read_sheets(spark, path, list(SHEET_TYPES)).select(*[
+        F.col(name).cast(kind).alias(name) for name, kind in SHEET_TYPES.items()])
+
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)

@@ -106,10 +106,30 @@ def active_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return span.join(idle, "meter_id", "left_anti").select("meter_id", "reading_ts", "load_kw")
 
 
+def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last missing stamp, and their number, of every unbroken run of missing
+    quarter-hours between a meter's first and last reading. Stamps between the
+    quarter-hours don't count as readings."""
+    at = F.col("reading_ts")
+    on_time = load_ingest(spark, data_dir).where((F.minute(at) % STEP_MINUTES == 0) & (F.date_trunc("minute", at) == at))
+    following = F.lead("reading_ts").over(Window.partitionBy("meter_id").orderBy("reading_ts"))
+
+    def slot(ts):
+        return F.hour(ts) * 4 + (F.minute(ts) / STEP_MINUTES).cast("int")
+
+    step = F.expr(f"INTERVAL {STEP_MINUTES} MINUTES")
+    steps = F.date_diff("next", at) * SLOTS + slot(F.col("next")) - slot(at)
+    return (on_time.select("meter_id", "reading_ts", following.alias("next")).withColumn("missing", (steps - 1).cast("bigint"))
+            .where("missing > 0").select("meter_id", (at + step).alias("gap_start"), (F.col("next") - step).alias("gap_end"), "missing"))
+
+
 def day_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 96-slot load vector per meter and day; element i is the reading at
     day + i x 15 minutes, null when absent."""
-    df = active_readings(spark, data_dir)
+    return _curves(active_readings(spark, data_dir))
+
+
+def _curves(df: DataFrame) -> DataFrame:
     start = F.col("reading_ts") - F.expr(f"INTERVAL {STEP_MINUTES} MINUTES")
     slot = (F.hour(start) * 4 + F.minute(start) / 15 + 1).cast("int")
     per_day = (df.select("meter_id", interval_day("reading_ts").alias("day"), slot.alias("_i"), "load_kw")
@@ -162,8 +182,11 @@ def cluster_profiles(spark: SparkSession, data_dir: str, k: int = 6) -> DataFram
     clustered = assign(vec, "profile", centres)
     return clustered.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_list("meter_id")).alias("members"),
-        *[F.avg(F.col("profile")[i]).alias(f"_s{i}") for i in range(SLOTS)]).select(
-        "cluster", "size", "members", F.array(*[F.col(f"_s{i}") for i in range(SLOTS)]).alias("mean_curve"))
+        _mean_curve("profile").alias("mean_curve"))
+
+
+def _mean_curve(curve: str):
+    return F.array(*[F.avg(F.col(curve)[i]) for i in range(SLOTS)])
 
 
 def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 21), seeds: int = 10) -> DataFrame:
@@ -217,10 +240,10 @@ def profile_tsne(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -
     return tsne(profile_vectors(spark, data_dir).cache(), "meter_id", "profile", perplexity=perplexity)
 
 
-def busiest_meter(curves: DataFrame) -> str | None:
+def busiest_meter(readings: DataFrame) -> str | None:
     """The meter with the most complete days, ties to the smallest id."""
-    row = (curves.where(F.col("readings") == SLOTS).groupBy("meter_id").count()
-           .orderBy(F.col("count").desc(), F.col("meter_id").asc()).first())
+    days = readings.groupBy("meter_id", interval_day("reading_ts").alias("day")).count().where(F.col("count") == SLOTS)
+    row = days.groupBy("meter_id").count().orderBy(F.desc("count"), "meter_id").first()
     return row["meter_id"] if row else None
 
 
@@ -231,20 +254,31 @@ def _curve_stats(curve: str):
     return mean, F.sqrt(var)
 
 
+def _typed_days(spark: SparkSession, data_dir: str, meter_id: str | None, k: int) -> DataFrame:
+    """``day``, ``curve`` and ``cluster`` of one meter's complete days, in ``k`` k-means clusters of raw curves."""
+    readings = active_readings(spark, data_dir)
+    meter = meter_id or busiest_meter(readings)
+    days = _curves(readings.where(F.col("meter_id") == F.lit(meter))).where(F.col("readings") == SLOTS).cache()
+    n = days.count()
+    if n == 0:
+        return days.withColumn("cluster", F.lit(0))
+    return assign(days, "curve", relabel_by_centre(kmeans_fit(days, "curve", _cluster_count(n, k))))
+
+
 def day_clusters(spark: SparkSession, data_dir: str, meter_id: str | None = None,
                  k: int = 3) -> DataFrame:
     """One meter's complete days in k = 3 k-means clusters of raw curves, with
     each day's mean and population standard deviation."""
-    curves = day_curves(spark, data_dir).cache()
-    meter = meter_id or busiest_meter(curves)
-    days = curves.where((F.col("meter_id") == F.lit(meter)) & (F.col("readings") == SLOTS)).cache()
-    n = days.count()
-    if n == 0:
-        return spark.createDataFrame([], "meter_id string, day date, cluster int, mean double, std double")
-    centres = relabel_by_centre(kmeans_fit(days, "curve", _cluster_count(n, k)))
     mean, std = _curve_stats("curve")
-    return assign(days, "curve", centres).select("meter_id", "day", "cluster", mean.alias("mean"),
-                                                 std.alias("std"))
+    return _typed_days(spark, data_dir, meter_id, k).select("meter_id", "day", "cluster", mean.alias("mean"), std.alias("std"))
+
+
+def day_cluster_load(spark: SparkSession, data_dir: str, meter_id: str | None = None, k: int = 3) -> DataFrame:
+    """Days, mean curve, and mean and population standard deviation of the daily load of each day type."""
+    load = _curve_stats("curve")[0]
+    return (_typed_days(spark, data_dir, meter_id, k).withColumn("load", load).groupBy("cluster").agg(
+        F.count("*").alias("days"), F.array_sort(F.collect_list("day")).alias("members"), F.avg("load").alias("mean_load"),
+        F.stddev_pop("load").alias("sd_load"), _mean_curve("curve").alias("mean_curve")))
 
 
 def calendar_columns(day: str = "day") -> list:
@@ -290,6 +324,13 @@ SELECT CAST(year AS INTEGER) AS year, count(*) AS meters, count(*) FILTER (WHERE
   SELECT year(reading_ts - INTERVAL 15 MINUTE) AS year, meter_id, avg(load_kw) AS m FROM {_PARSED} t GROUP BY 1, 2) y
 GROUP BY year"""
 
+GAP_REPORT_SQL = f"""
+SELECT meter_id, reading_ts + INTERVAL 15 MINUTE AS gap_start, following - INTERVAL 15 MINUTE AS gap_end,
+  date_diff('minute', reading_ts, following) // 15 - 1 AS missing
+FROM (SELECT meter_id, reading_ts, lead(reading_ts) OVER (PARTITION BY meter_id ORDER BY reading_ts) AS following
+  FROM {_PARSED} t WHERE minute(reading_ts) % 15 = 0 AND date_trunc('minute', reading_ts) = reading_ts) n
+WHERE following > reading_ts + INTERVAL 15 MINUTE"""
+
 _ACTIVE = f"""(SELECT meter_id, reading_ts, load_kw FROM {_PARSED} t
   WHERE reading_ts BETWEEN TIMESTAMP '{SPAN_START}' AND TIMESTAMP '{SPAN_END}'
     AND meter_id NOT IN (SELECT meter_id FROM {_PARSED} i

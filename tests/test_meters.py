@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tessera.operators.clustering import silhouettes
+from tessera.plans import meter_exports
 from tessera.plans import meters as M
 from tests.compare import assert_same, duck
 
@@ -18,6 +19,8 @@ SQL_CASES = [
     (M.active_readings, M.ACTIVE_READINGS_SQL),
     (M.normalized_profiles, M.NORMALIZED_PROFILES_SQL),
     (M.day_calendar, M.DAY_CALENDAR_SQL),
+    (M.gap_report, M.GAP_REPORT_SQL),
+    (meter_exports.export_ingest, meter_exports.EXPORT_INGEST_SQL),
 ]
 
 
@@ -114,3 +117,46 @@ def test_k_sweep_laws(spark, sf001):
     assert sorted(got.k) == [k for k in (2, 3, 4) if k <= n]
     assert (got.second_inertia >= got.inertia).all()
     assert got.silhouette.between(-1, 1).all()
+
+
+def test_gaps_against_every_quarter_hour(spark, sf001):
+    readings = M.load_ingest(spark, sf001).toPandas()
+    gaps = M.gap_report(spark, sf001).toPandas()
+    missing = gaps.groupby("meter_id").missing.sum()
+    step = pd.Timedelta(minutes=15)
+    for meter, own in readings.groupby("meter_id"):
+        every = pd.date_range(own.reading_ts.min(), own.reading_ts.max(), freq=step)
+        assert len(own) + missing.get(meter, 0) == len(every)
+    absent = {(gap.meter_id, at) for gap in gaps.itertuples() for at in pd.date_range(gap.gap_start, gap.gap_end, freq=step)}
+    assert len(absent) == gaps.missing.sum() and not absent & set(zip(readings.meter_id, readings.reading_ts))
+
+
+def test_day_types(spark, sf001):
+    days = M.day_clusters(spark, sf001).toPandas()
+    curves = M.day_curves(spark, sf001).where(f"meter_id = '{days.meter_id[0]}'").toPandas().set_index("day").curve
+    for row in M.day_cluster_load(spark, sf001).collect():
+        own = days[days.cluster == row.cluster]
+        assert row.members == sorted(own.day) and row.days == len(own)
+        assert row.mean_load == pytest.approx(own["mean"].mean()) == pytest.approx(np.mean(row.mean_curve))
+        assert row.sd_load == pytest.approx(own["mean"].std(ddof=0))
+        assert np.allclose(row.mean_curve, np.mean(np.vstack(curves.loc[row.members]).astype(float), axis=0))
+
+
+def test_cluster_profiles(spark, sf001):
+    clusters = M.profile_clusters(spark, sf001).toPandas()
+    vectors = M.profile_vectors(spark, sf001).toPandas().set_index("meter_id").profile
+    rows = M.cluster_profiles(spark, sf001).collect()
+    assert {row.cluster: row.members for row in rows} == clusters.groupby("cluster").meter_id.apply(sorted).to_dict()
+    assert all(row.size == len(row.members) and np.allclose(row.mean_curve, np.mean(np.vstack(vectors.loc[row.members]), axis=0)) for row in rows)
+
+
+def test_export_quarantine(spark):
+    """Made-up lines, one for each reason, and a file sent twice in another column order."""
+    lines = [("a", 1, '"";"MT_1";"MT_2";""'), ("a", 2, '"2014-01-01 00:15:00";1,5;n/a;3'), ("a", 3, '"2014-01-01 00:30:00";1,5'),
+             ("a", 4, ""), ("a", 5, '"2014-02-30 00:15:00";1;2;3'), ("a", 6, '"2014-01-01 00:45:00"; 7;8;'), ("b", 2, '"2014-01-01 00:15:00";1'),
+             ("c", 1, '"";"MT_2";"MT_1"'), ("c", 2, "2014-01-01 00:15:00;2,25;1,50"), ("c", 3, '"2014-01-01 00:45:00";8,5;7')]
+    table, quarantine = meter_exports.parse_exports(spark.createDataFrame(lines, "source_file string, line_number int, line string"))
+    assert sorted((row.meter_id, row.reading_ts.minute, row.load_kw) for row in table.collect()) == [("MT_1", 15, 1.5), ("MT_1", 45, 7.0), ("MT_2", 15, 2.25)]
+    found = sorted((row.source_file or "", row.line_number or 0, row.meter_id or "", row.reason.split()[0]) for row in quarantine.collect())
+    assert found == [("", 0, "MT_2", "loads"), ("a", 2, "", "load"), ("a", 2, "MT_2", "unreadable"), ("a", 3, "", "number"), ("a", 4, "", "number"),
+                     ("a", 5, "", "no"), ("a", 6, "", "load"), ("a", 6, "MT_1", "unreadable"), ("b", 2, "", "file")]
