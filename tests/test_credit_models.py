@@ -80,12 +80,19 @@ def test_grouped_forests_learn_from_all_rows(spark):
     assert model.trees == [{0: ("leaf", 20_000 / 60_000)}]
 
 
-def test_learning_curve_grows_forests_in_passes(spark, data_root, monkeypatch):
-    monkeypatch.setattr(CM, "PASS_ROWS", 150)
-    curve = CM.learning_curve(spark, f"{data_root}/sf0.001", (0.5, 1.0), 2).toPandas()
-    trees = curve[curve.model == "extra_trees"]
-    assert len(curve) == 6 and trees.train_rows.is_monotonic_increasing
-    assert (trees.mean_train == 1).all() and trees.mean_val.between(0.5, 1).all()
+def test_learning_curve(spark, sf001):
+    curve = CM.learning_curve(spark, sf001).toPandas().sort_values(["model", "fraction"])
+    assert len(curve) == 15
+    for _, own in curve.groupby("model"):
+        assert own.train_rows.is_monotonic_increasing and own.train_rows.is_unique
+    assert curve[["mean_train", "mean_val"]].stack().between(0.6, 1).all()
+    assert (curve[curve.model == "extra_trees"].mean_train > 0.999).all()
+
+
+def test_learning_curve_reports_the_rows_it_learned_from(spark, sf001):
+    curve = CM.learning_curve(spark, sf001, (0.5, 1.0), 4, fit_rows=400).toPandas()
+    assert (curve.groupby("fraction").train_rows.nunique() == 1).all()
+    assert curve[curve.fraction == 1].train_rows.tolist() == [300.0] * 3
 
 
 def test_changed_files_give_a_new_result(spark, sf001, tmp_path):
