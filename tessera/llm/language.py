@@ -2,6 +2,7 @@
 
 A word seen in training speaks for each language by its log frequency there. An
 unseen word is judged by its longest character n-grams that training has seen.
+The model is two sorted arrays of hashes, each beside one row of evidence per hash.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,55 +20,65 @@ from tessera.session import fresh_dir
 
 UNKNOWN = "und"
 NGRAM_SIZES = (4, 3, 2, 1)
-#: The model keeps this many of the most frequent words of each language, and as many n-grams.
-MODEL_ENTRIES = 100_000
+#: Documents of each language that teach the model, at most about; it keeps every word and n-gram of theirs.
+FIT_ROWS = 5_000
 #: What one occurrence is worth before anything is seen.
 _PRIOR = 0.5
+#: Spark's ``xxhash64`` starts from this seed.
+_SEED = 42
+_BLOCK_BYTES = 2 << 20
+
+
+def _hashes(parts: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(part, _SEED) for part in parts], np.uint64).view(np.int64)
+
+
+class Evidence:
+    """Log frequencies of hashed words or n-grams, relative to their mean over the languages."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray):
+        order = np.argsort(keys)
+        logs = np.log((counts[order] + _PRIOR) / totals)
+        self.keys = keys[order]
+        self.logs = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
+
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are known, and the evidence of those."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), self.logs
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return known, self.logs[at[known]]
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams, relative to their mean over the languages."""
-
-    def __init__(self, languages: list[str], words: dict[str, list[int]], ngrams: dict[str, list[int]],
-                 totals: list[int]):
-        self.languages = languages
-        total = np.array(totals, float) + 1
-        self._words = self._evidence(words, total)
-        self._ngrams = self._evidence(ngrams, total)
-        self._unseen: dict[str, np.ndarray] = {}
-
-    @staticmethod
-    def _evidence(counts: dict[str, list[int]], total: np.ndarray) -> dict[str, np.ndarray]:
-        if not counts:
-            return {}
-        logs = np.log((np.array(list(counts.values()), float) + _PRIOR) / total)
-        return dict(zip(counts, logs - logs.mean(axis=1, keepdims=True)))
-
-    def _back_off(self, word: str) -> np.ndarray:
+    """What words say for each language."""
+
+    def __init__(self, languages: list[str], words: Evidence, ngrams: Evidence):
+        self.languages, self.words, self.ngrams = languages, words, ngrams
+
+    def evidence(self, words: list[str]) -> np.ndarray:
+        """One row for each word; zeros if none of its letters are known."""
+        table = np.zeros((len(words), len(self.languages)), np.float32)
+        known, found = self.words.of(_hashes(words))
+        table[known] = found
+        unseen = np.flatnonzero(~known)
         for size in NGRAM_SIZES:
-            seen = [self._ngrams[word[i:i + size]] for i in range(len(word) - size + 1) if word[i:i + size] in self._ngrams]
-            if seen:
-                return sum(seen) / len(seen)
-        return np.zeros(len(self.languages))
-
-    def evidence(self, word: str) -> np.ndarray:
-        """What a word says for each language; nothing if none of its letters are known."""
-        known = self._words.get(word)
-        if known is None:
-            known = self._unseen.get(word)
-        if known is None:
-            if len(self._unseen) > MODEL_ENTRIES:
-                self._unseen.clear()
-            known = self._unseen[word] = self._back_off(word)
-        return known
+            parts = [[words[i][at:at + size] for at in range(len(words[i]) - size + 1)] for i in unseen]
+            owner = np.repeat(np.arange(len(unseen)), [len(own) for own in parts])
+            known, found = self.ngrams.of(_hashes([part for own in parts for part in own]))
+            cuts = np.searchsorted(owner[known], np.arange(len(unseen) + 1))
+            seen = np.diff(cuts)
+            table[unseen] = sums_by_text(found, cuts) / np.maximum(1, seen)[:, None]
+            unseen = unseen[seen == 0]
+        return table
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[str, float]]:
         """Language and its probability for each text."""
-        for block in blocks(texts):
+        for block in blocks(texts, _BLOCK_BYTES):
             words, codes, cuts = letter_words(block)
-            table = np.array([self.evidence(word) for word in words]).reshape(len(words), len(self.languages))
             lettered = sums_by_text(np.array([word != "" for word in words], float)[codes], cuts) > 0
-            for score, has_letters in zip(sums_by_text(table[codes], cuts), lettered):
+            for score, has_letters in zip(sums_by_text(self.evidence(words)[codes].astype(float), cuts), lettered):
                 if not has_letters or not self.languages:
                     yield UNKNOWN, 0.0
                     continue
@@ -74,26 +86,21 @@ class LanguageModel:
                 yield self.languages[int(score.argmax())], float(odds.max() / odds.sum())
 
 
-def _most_frequent(counts: DataFrame, key: str, languages: list[str], entries: int) -> dict[str, list[int]]:
-    """The rows of each language's ``entries`` most frequent keys; equal counts go by the key."""
-    sizes = counts.agg(*[F.count_if(F.col(name) > 0) for name in languages]).first()
-    small = [name for name, size in zip(languages, sizes) if size <= entries]
-    parts = [counts.where(" or ".join(f"{name} > 0" for name in small))] if small else []
-    for name, size in zip(languages, sizes):
-        if size > entries:
-            parts.append(counts.where(F.col(name) > 0).orderBy(F.desc(name), key).limit(entries))
-    return {row[0]: list(row[1:]) for part in parts for row in part.select(key, *languages).collect()}
-
+def train(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
+    """Count the words and n-grams of about ``fit_rows`` documents of each ``lang``, or of all where there are fewer.
 
-def train(docs: DataFrame, entries: int = MODEL_ENTRIES) -> LanguageModel:
-    """Count words and n-grams of all ``docs`` by ``lang``; rows without text or ``lang`` teach nothing."""
+    Documents are drawn by a hash of their text. Rows without text or ``lang`` teach nothing.
+    """
     spark = docs.sparkSession
     docs = docs.select("lang", "text").dropna()
-    languages = sorted(row[0] for row in docs.select("lang").distinct().collect())
-    columns = [f"in_{i}" for i in range(len(languages))]
+    sizes = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
+    languages, columns = sorted(sizes), [f"in_{i}" for i in range(len(sizes))]
     if not languages:
-        return LanguageModel([], {}, {}, [])
-    words = docs.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+        none = Evidence(np.zeros(0, np.int64), np.zeros((0, 1)), np.ones(1))
+        return LanguageModel([], none, none)
+    share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, fit_rows / sizes[lang])]), F.col("lang"))
+    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    words = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     root = fresh_dir(spark, "language-counts")
     (words.groupBy("word").agg(*[F.count_if(F.col("lang") == name).alias(column)
                                  for name, column in zip(languages, columns)]).write.parquet(f"{root}/words"))
@@ -102,12 +109,15 @@ def train(docs: DataFrame, entries: int = MODEL_ENTRIES) -> LanguageModel:
     grams = F.flatten(F.array(*[
         F.transform(F.when(length >= size, F.sequence(F.lit(1), length - size + 1)).otherwise(F.array().cast("array<int>")),
                     lambda at, size=size: F.substring("word", at, F.lit(size))) for size in NGRAM_SIZES]))
-    (counts.select(F.explode(grams).alias("ngram"), *columns).groupBy("ngram")
-     .agg(*[F.sum(column).alias(column) for column in columns]).write.parquet(f"{root}/ngrams"))
-    ngrams = spark.read.parquet(f"{root}/ngrams")
-    totals = counts.agg(*[F.sum(column) for column in columns]).first()
-    return LanguageModel(languages, _most_frequent(counts, "word", columns, entries),
-                         _most_frequent(ngrams, "ngram", columns, entries), [total or 0 for total in totals])
+    ngrams = (counts.select(F.explode(grams).alias("ngram"), *columns).groupBy("ngram")
+              .agg(*[F.sum(column).alias(column) for column in columns]))
+    totals = np.array([total or 0 for total in counts.agg(*[F.sum(column) for column in columns]).first()], float) + 1
+
+    def evidence(rows: DataFrame, key: str) -> Evidence:
+        table = rows.select(F.xxhash64(key).alias("key"), *columns).toArrow()
+        return Evidence(table["key"].to_numpy(), np.stack([table[column].to_numpy() for column in columns], axis=1), totals)
+
+    return LanguageModel(languages, evidence(counts, "word"), evidence(ngrams, "ngram"))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

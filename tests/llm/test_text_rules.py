@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import chat_trees, decontaminate, language, quality, toxicity
@@ -94,13 +95,28 @@ def test_language_on_held_out_rows(spark):
     assert {row.lang_pred for row in none.collect()} == {"und"}
 
 
-def test_small_languages_keep_their_frequent_words(spark):
-    """Made-up words of two languages that share their letters; one has a hundred times the text."""
-    rows = [("large", "abc bca cab " * 100), ("small", "acb acb bac")]
-    model = language.train(spark.createDataFrame(rows, "lang string, text string"), entries=2)
-    docs = spark.createDataFrame([(1, "acb bac"), (2, "abc bca")], "doc_id bigint, text string")
-    assert set(model._words) == {"abc", "bca", "acb", "bac"}
-    assert [row.lang_pred for row in language.identify(docs, model).orderBy("doc_id").collect()] == ["small", "large"]
+def test_every_language_teaches_its_own_rows(spark):
+    """Made-up words of two languages that share their letters; one has a hundred times the documents."""
+    rows = [("large", f"abc bca cab n{i}") for i in range(2000)] + [("small", f"acb acb bac n{i}") for i in range(20)]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"), fit_rows=20)
+    docs = spark.createDataFrame([(1, "acb bac"), (2, "abc bca"), (3, "")], "doc_id bigint, text string")
+    assert [row.lang_pred for row in language.identify(docs, model).orderBy("doc_id").collect()] == ["small", "large", "und"]
+    assert len(model.words.keys) == 6
+
+
+def test_unseen_words_back_off(spark):
+    """Each made-up word is judged by its longest n-grams that were seen, as a plain search finds them."""
+    docs = _made_up_docs(spark)
+    model = language.train(docs)
+    logs = dict(zip(model.ngrams.keys.tolist(), model.ngrams.logs))
+    words = ["kalox", "zubr", "xxqq", "q", "", "ostostostost", "ékami"]
+    for word, row in zip(words, model.evidence(words)):
+        for size in language.NGRAM_SIZES:
+            keys = language._hashes([word[i:i + size] for i in range(len(word) - size + 1)]).tolist()
+            found = [logs[key] for key in keys if key in logs]
+            if found:
+                break
+        assert np.allclose(row, np.mean(found, axis=0) if found else 0, atol=1e-5)
 
 
 def test_toxicity_on_held_out_rows(spark):
