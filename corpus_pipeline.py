@@ -32,13 +32,18 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one of rows that were delivered twice."""
     copies = near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    row = F.xxhash64("doc_id", "text")
+    again = docs.groupBy(row.alias("row")).count().where("count > 1").select("row")
+    kept = docs.join(copies.select("doc_id"), "doc_id", "left_anti").withColumn("row", row)
+    # only rows that repeat are dealt anew to be told apart
+    once = kept.join(again, "row", "left_anti").unionByName(kept.join(again, "row", "left_semi").dropDuplicates(["row"]))
+    return once.select(*docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove strings of 200 bytes that occur twice or more."""
+    """Remove strings of 200 bytes that occur twice or more, from every document that has them."""
     return _with_text(suffix_dedup.remove_repeated_bytes(docs), "other", "kept", docs.columns)
 
 
