@@ -48,7 +48,7 @@ def running_totals(df: DataFrame, order: Sequence[str], sums: Sequence[str],
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_range", *[
         F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums])
-    joined = keyed.join(F.broadcast(offsets), [*groups, "_range"], "inner")
+    joined = keyed.join(offsets, [*groups, "_range"], "inner")
     within = Window.partitionBy(*groups, "_range").orderBy(*ordering).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = joined.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}")

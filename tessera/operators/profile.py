@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.order_stats import quantiles
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 
@@ -111,26 +113,24 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample sd, min, interpolated quartiles and max per column.
 
     Quartiles interpolate linearly between order statistics at p(n - 1), like
-    pandas. ``percentile`` keeps a value-to-frequency map per column, so its
-    memory follows the number of distinct values, not rows.
+    pandas; a column without values has none.
     """
     aggs = []
     for i, name in enumerate(cols):
         c = F.col(f"`{name}`").cast("double")
         aggs += [F.count(c).alias(f"_n{i}"), F.avg(c).alias(f"_m{i}"),
                  F.stddev_samp(c).alias(f"_s{i}"), F.min(c).alias(f"_lo{i}"),
-                 F.max(c).alias(f"_hi{i}"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}")]
+                 F.max(c).alias(f"_hi{i}")]
     one = df.agg(*aggs)
     structs = [
         F.struct(F.lit(name).alias("column"), F.col(f"_n{i}").alias("count"),
                  F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
-                 F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}")[0].alias("q25"),
-                 F.col(f"_q{i}")[1].alias("q50"), F.col(f"_q{i}")[2].alias("q75"),
-                 F.col(f"_hi{i}").alias("max"))
+                 F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
         for i, name in enumerate(cols)
     ]
-    return _long_rows(one, structs)
+    quartiles = quantiles(melt(df, [], cols, cast="double"), ["column"], "value").drop("rows")
+    return _long_rows(one, structs).join(quartiles, "column", "left").select(
+        "column", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def melt(df: DataFrame, ids: Sequence[str], cols: Sequence[str], var: str = "column",
@@ -147,20 +147,15 @@ def box_stats(long_df: DataFrame, groups: Sequence[str], value: str = "value") -
 
     q1, median, q3 interpolate at p(n - 1); whiskers are the furthest values
     inside q1 - 1.5 iqr and q3 + 1.5 iqr; outliers count values beyond them.
-    Two passes: quartiles per group, then the fences joined back. The fence table
-    has one row per group, so it is broadcast.
+    Quartiles per group first, then the fences joined back.
     """
     vals = long_df.where(F.col(value).isNotNull())
-    quart = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(F.col(value).cast("double"),
-                     F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quart = quart.select(*groups, "rows", F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quart = quantiles(vals, groups, value).select(*groups, "rows", *[
+        F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     fences = quart.select(*groups, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     v = F.col(value).cast("double")
-    tails = (vals.join(F.broadcast(fences), list(groups), "inner")
+    tails = (vals.join(fences, list(groups), "inner")
              .groupBy(*groups)
              .agg(F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
                   F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),

@@ -1,8 +1,9 @@
 """Repeatable samples, splits and folds driven by a row hash.
 
 Every draw is a function of (seed, key), so the same seed gives the same rows
-under any partitioning or file order. Exact sizes come from ranking rows by
-their hash with the range-partitioned running count in ``prefix``.
+under any partitioning or file order. For exact sizes the row at the cut is
+found first and every row is compared with it, so no row is moved. Folds rank
+rows by their hash with the range-partitioned running count in ``prefix``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import unit_hash
+from tessera.operators.order_stats import row_at
 from tessera.operators.prefix import DEFAULT_ROWS_PER_RANGE, running_totals
 
 
@@ -37,15 +39,28 @@ def exact_count(n: int, fraction: float) -> int:
     return math.ceil(Fraction(str(fraction)) * n)
 
 
+def _up_to(order: Column, key: str, cut: tuple | None) -> Column:
+    """Whether a row stands at the ``cut`` row or before it."""
+    if cut is None:
+        return F.lit(False)
+    return (order < F.lit(cut[0])) | ((order == F.lit(cut[0])) & (F.col(key) <= F.lit(cut[1])))
+
+
+def first_by_hash(df: DataFrame, key: str, seed: int, size: int, rows: int) -> Column:
+    """Whether a row is among the ``size`` first of all ``rows`` rows in the order of their hashes."""
+    if size <= 0 or rows <= size:
+        return F.lit(size > 0)
+    near, spread = size / rows, 4 / math.sqrt(rows)
+    hashed = df.select(key, unit_hash(seed, key).alias("_u"))
+    return _up_to(unit_hash(seed, key), key, row_at(hashed, "_u", key, size, near - spread, near + spread))
+
+
 def holdout_split(df: DataFrame, key: str, test_size: float, seed: int,
-                  labels: tuple[str, str] = ("train", "test"),
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                  labels: tuple[str, str] = ("train", "test")) -> DataFrame:
     """Add ``split``: exactly ceil(test_size * n) rows get the test label."""
     n = df.count()
-    k = exact_count(n, test_size)
-    ranked = hash_rank(df, key, seed, rows_per_range=rows_per_range)
-    split = F.when(F.col("_rank") <= F.lit(k), F.lit(labels[1])).otherwise(F.lit(labels[0]))
-    return ranked.withColumn("split", split).drop("_u", "_rank")
+    test = first_by_hash(df, key, seed, exact_count(n, test_size), n)
+    return df.withColumn("split", F.when(test, F.lit(labels[1])).otherwise(F.lit(labels[0])))
 
 
 def stratum_quotas(counts: dict, fraction: float) -> dict:
@@ -61,16 +76,15 @@ def stratum_quotas(counts: dict, fraction: float) -> dict:
     return base
 
 
-def stratified_split(df: DataFrame, key: str, strata: str, test_size: float, seed: int,
-                     rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def stratified_split(df: DataFrame, key: str, strata: str, test_size: float, seed: int) -> DataFrame:
     """Add ``split`` so each stratum sends floor or ceil of its share to test and
     the test set has exactly ceil(test_size * n) rows."""
     counts = {r[0]: r[1] for r in df.groupBy(strata).count().collect()}
-    quotas = stratum_quotas(counts, test_size)
-    ranked = hash_rank(df, key, seed, [strata], rows_per_range)
-    quota = _lookup(F.col(strata), quotas)
-    split = F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_u", "_rank")
+    test = F.lit(False)
+    for stratum, quota in stratum_quotas(counts, test_size).items():
+        own = F.col(strata).eqNullSafe(F.lit(stratum))
+        test |= own & first_by_hash(df.where(own), key, seed, quota, counts[stratum])
+    return df.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def assign_folds(df: DataFrame, key: str, k: int, seed: int, strata: str | None = None,
@@ -80,41 +94,32 @@ def assign_folds(df: DataFrame, key: str, k: int, seed: int, strata: str | None
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_u", "_rank")
 
 
-def three_way_split(df: DataFrame, key: str, test_size: float, val_size: float, seed: int,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def three_way_split(df: DataFrame, key: str, test_size: float, val_size: float, seed: int) -> DataFrame:
     """Add ``split``: ceil(test_size * n) test rows, then ceil(val_size * m) of the
-    remaining m as validation, the rest train; all from one hash ranking."""
+    remaining m as validation, the rest train; all in one hash order."""
     n = df.count()
     n_test = exact_count(n, test_size)
     n_val = exact_count(n - n_test, val_size)
-    ranked = hash_rank(df, key, seed, rows_per_range=rows_per_range)
-    split = (F.when(F.col("_rank") <= n_test, F.lit("test"))
-             .when(F.col("_rank") <= n_test + n_val, F.lit("validation"))
+    split = (F.when(first_by_hash(df, key, seed, n_test, n), F.lit("test"))
+             .when(first_by_hash(df, key, seed, n_test + n_val, n), F.lit("validation"))
              .otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).drop("_u", "_rank")
+    return df.withColumn("split", split)
 
 
-def nested_samples(df: DataFrame, key: str, sizes: Sequence[int], seed: int,
-                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Rows of the largest sample with ``_rank``; a smaller sample of size s is
-    the rows with ``_rank <= s``, so smaller samples nest in larger ones."""
-    ranked = hash_rank(df, key, seed, rows_per_range=rows_per_range)
-    return ranked.where(F.col("_rank") <= max(sizes))
+def hash_sample(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the lowest hashes and their ``_rank``; the rows of a smaller sample are those with
+    ``_rank`` up to its size, so samples nest."""
+    return hash_rank(df.where(first_by_hash(df, key, seed, size, df.count())), key, seed)
 
 
-def ordered_split(df: DataFrame, order: str, train_fraction: Fraction,
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Add ``split``: the first floor(train_fraction * n) rows by ``order`` train."""
+def ordered_split(df: DataFrame, order: str, train_fraction: Fraction) -> DataFrame:
+    """Add ``split``: the first floor(train_fraction * n) rows by ``order``, a unique number, train."""
     n = df.count()
     k = math.floor(Fraction(train_fraction) * n)
-    ranked = running_totals(df.withColumn("_one", F.lit(1)), [order], ["_one"],
-                            rows_per_range=rows_per_range)
-    split = F.when(F.col("_one_cum") <= k, F.lit("train")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_one", "_one_cum")
-
-
-def _lookup(col: Column, mapping: dict) -> Column:
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.element_at(F.create_map(*pairs), col)
+    cut = None
+    if k > 0:
+        share, error = float(train_fraction), 0.001
+        near = df.approxQuantile(order, [max(0.0, share - 2 * error), min(1.0, share + 2 * error)], error)
+        cut = row_at(df, order, order, k, *near)
+    train = F.lit(False) if cut is None else F.col(order) <= F.lit(cut[1])
+    return df.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.embeddings import locally_linear, tsne
 from tessera.operators.neighbours import knn_join, neighbour_votes
-from tessera.operators.sampling import hash_rank, ordered_split, three_way_split
+from tessera.operators.sampling import hash_sample, ordered_split, three_way_split
 from tessera.sources.tables import read_table
 
 TABLE = "digit_images"
@@ -94,8 +94,8 @@ def nested_samples(spark: SparkSession, data_dir: str, small: int = 3000, large:
                    seed: int = SEED) -> DataFrame:
     """A repeatable sample of min(10000, n) images, the first min(3000, n) of
     them (by the same hash order) flagged as the smaller sample."""
-    ranked = hash_rank(valid_images(spark, data_dir), KEY, seed)
-    return ranked.where(F.col("_rank") <= large).select(KEY, (F.col("_rank") <= small).alias("in_small"))
+    ranked = hash_sample(valid_images(spark, data_dir).select(KEY), KEY, large, seed)
+    return ranked.select(KEY, (F.col("_rank") <= small).alias("in_small"))
 
 
 def _vectors(df: DataFrame) -> DataFrame:
@@ -253,8 +253,7 @@ def mds_embedding(spark: SparkSession, data_dir: str, landmarks: int = 500, seed
     distances to the landmarks by distance-based triangulation. Only the
     landmark set (a fixed number of rows) is brought to the driver."""
     df = valid_images(spark, data_dir).select(KEY, "label", F.col("pixels").cast("array<double>").alias("_f"))
-    marks = (hash_rank(df, KEY, seed).where(F.col("_rank") <= landmarks).orderBy("_rank")
-             .select("_f").collect())
+    marks = hash_sample(df, KEY, landmarks, seed).orderBy("_rank").select("_f").collect()
     L = np.array([r["_f"] for r in marks], dtype=np.float64)
     d2 = (L ** 2).sum(1)[:, None] + (L ** 2).sum(1)[None, :] - 2 * L @ L.T
     n = len(L)
