@@ -227,6 +227,22 @@ def write_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> tuple
     return f"{out_dir}/readings", f"{out_dir}/quarantine"
 
 
+def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last reading of every device, from the landed readings and the raw feed together.
+
+    All fields come from the reading with the largest timestamp, however late it arrived; of several, from the smallest
+    by the other fields, null last. ``readings`` counts distinct readings. A device that sends a large share of all rows
+    is reduced before the shuffle.
+    """
+    rows = readings(spark, data_dir).select(*READING_COLUMNS).unionByName(feed_ingest(spark, data_dir)).distinct()
+    fields = ["device_name", "cca3", "temp", "humidity", "battery_level", "c02_level", "lcd"]
+    null_last = [part for name in fields for part in (F.col(name).isNull().alias(f"no_{name}"), name)]
+    # the complement turns the order of timestamps around without an overflow
+    last = F.min(F.struct(F.bitwise_not("timestamp").alias("latest"), *null_last, "timestamp")).alias("last")
+    return rows.groupBy("device_id").agg(last, F.count("*").alias("readings")).select(
+        "device_id", *[f"last.{name}" for name in (*fields, "timestamp")], "readings")
+
+
 # -- reference SQL over a view named device_readings ------------------------------------
 
 def _ranked_sql(where: str, limit: int | None, key: str = "cca3") -> str:
@@ -338,3 +354,11 @@ FEED_INGEST_SQL = (
     "SELECT DISTINCT * FROM (SELECT " + ", ".join(_json_field(n, k) for n, k in _JSON_FIELDS)
     + " FROM device_feed WHERE json_valid(line) AND json_type(line) = 'OBJECT') p "
     "WHERE device_id IS NOT NULL AND timestamp IS NOT NULL")
+
+LATEST_STATUS_SQL = f"""
+SELECT device_id, device_name, cca3, temp, humidity, battery_level, c02_level, lcd, timestamp, readings FROM (
+  SELECT *, count(*) OVER (PARTITION BY device_id) AS readings, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC,
+    device_name NULLS LAST, cca3 NULLS LAST, temp NULLS LAST, humidity NULLS LAST, battery_level NULLS LAST, c02_level NULLS LAST,
+    lcd NULLS LAST) AS place
+  FROM (SELECT {", ".join(READING_COLUMNS)} FROM device_readings UNION SELECT {", ".join(READING_COLUMNS)} FROM ({FEED_INGEST_SQL}) f) r) p
+WHERE place = 1"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.embeddings import locally_linear, tsne
-from tessera.operators.neighbours import knn_join, neighbour_votes
+from tessera.operators.neighbours import kept_neighbours, knn_join, neighbour_votes
 from tessera.operators.sampling import hash_sample, ordered_split, three_way_split
 from tessera.sources.tables import read_table
 
@@ -277,6 +277,14 @@ def lle_embedding(spark: SparkSession, data_dir: str, neighbours: int = 5) -> Da
     return locally_linear(valid_images(spark, data_dir), KEY, "pixels", ["label"], neighbours, seed=SEED)
 
 
+def lle_embedding_quality(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
+    """How many of each image's five nearest images by pixels are also among its five nearest on the embedded map."""
+    map_ = lle_embedding(spark, data_dir, neighbours).select(KEY, "x", "y").cache()
+    images = _vectors(valid_images(spark, data_dir).select(KEY, "pixels"))
+    places = map_.select(KEY, F.array("x", "y").alias("place"))
+    return map_.join(kept_neighbours(images, "features", places, "place", KEY, neighbours), KEY)
+
+
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test images that also occur in training, pixel for pixel, with the first such training image."""
     df = split_images(spark, data_dir)

@@ -134,3 +134,13 @@ def test_knn_search_brute_force(spark, sf001):
         tr, va = train[train.fold != f], train[train.fold == f]
         accs.append((predict(tr, va, k) == va[K.LABEL].to_numpy()).mean())
     assert got.loc[k, "mean_val"] == pytest.approx(np.mean(accs))
+
+
+def test_tree_comparison(spark, sf001):
+    got = CM.tree_comparison(spark, sf001).toPandas().set_index("model")
+    grid = CM.tree_grid_search(spark, sf001).where("chosen").first()
+    assert got.loc[["entropy", "gini"], "impurity"].tolist() == ["entropy", "gini"] and (got.loc[["entropy", "gini"], "max_depth"] == 5).all()
+    assert (got.loc["grid_search", "impurity"], got.loc["grid_search", "max_depth"]) == (grid.impurity, grid.max_depth)
+    assert len(got) == 4 and got[["accuracy", "precision", "recall", "f1", "auc"]].stack().between(0, 1).all()
+    total = got.precision + got.recall
+    assert np.allclose(got.f1 * total, 2 * got.precision * got.recall)

@@ -118,3 +118,9 @@ def test_feed_parse_rules(spark):
     assert good[1]["latitude"] == 52.0 and good[1]["cn"] == "Côte"
     bad = quarantined_lines(parsed).collect()
     assert sorted(r["line_number"] for r in bad) == [4, 5, 6, 7, 8, 9]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_status(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(D.latest_status(spark, data_dir), duck(data_dir, D.LATEST_STATUS_SQL))

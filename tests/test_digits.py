@@ -121,3 +121,19 @@ def test_forests_on_pixels_and_components(spark, sf001, frame):
     assert got.loc["raw", "features"] == DG.PIXELS
     assert got.loc["reduced", "features"] == DG.pca_variance(spark, sf001).count()
     assert got.accuracy.between(0.8, 1).all() and (got.train_seconds > 0).all()
+
+
+def test_map_keeps_neighbours(spark, sf001):
+    """Kept neighbours counted by sorting all distances in both spaces."""
+    rows = DG.lle_embedding_quality(spark, sf001).toPandas().sort_values("row_id")
+    pixels = DG.valid_images(spark, sf001).toPandas().sort_values("row_id").pixels
+
+    def nearest(points):
+        far = np.array([np.sqrt(((points - own) ** 2).sum(axis=1)) for own in points])
+        np.fill_diagonal(far, np.inf)
+        return np.argsort(far, axis=1, kind="stable")[:, :5]
+
+    near, on_map = nearest(np.vstack(pixels).astype(float)), nearest(rows[["x", "y"]].to_numpy())
+    kept = [len(set(a) & set(b)) for a, b in zip(near, on_map)]
+    assert rows.kept.tolist() == kept
+    assert rows.mean_share.unique().tolist() == [pytest.approx(np.mean(kept) / 5)] and rows.mean_share.iloc[0] >= 0.3
