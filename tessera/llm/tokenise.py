@@ -40,12 +40,13 @@ class Encoder:
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
+        # texts that spell out one of the file's own tokens are encoded whole
+        self._tokens = "|".join(re.escape(token["content"]) for token in rules.get("added_tokens") or ())
         split = rules.get("pre_tokenizer") or {}
         first = (split.get("pretokenizers") or [{}])[0]
         self._spaced = rules.get("normalizer") is None and split.get("type") == "ByteLevel" \
@@ -112,6 +113,9 @@ class Encoder:
             if self._spaced:
                 odd = pc.or_(pc.match_substring_regex(block, _UNSURE), pc.match_substring(block, "\0"))
                 sure = ~odd.to_numpy(zero_copy_only=False)
+            if self._tokens:
+                spelt = pc.match_substring_regex(block, self._tokens, ignore_case=self._spaceless)
+                sure &= ~spelt.to_numpy(zero_copy_only=False)
             gathered = self._gather(block.filter(pa.array(sure)))
             for i, easy in enumerate(sure):
                 yield next(gathered) if easy else np.frombuffer(self._whole(block[i].as_py()), dtype="<u4")

@@ -16,7 +16,7 @@ from tessera.llm import packing, token_codes
 from tessera.llm.queries import BYTE_BPE, WORD_BPE
 from tessera.llm.tokenise import encoder
 
-TEXTS = [None, "", " ", "a\n\n\nb", "a \n b", "  x   y ", "it's  the\tend\r\n", "\0 a\0b", "É. ÿes!, d'or x,y ,a <|endoftext|>",
+TEXTS = [None, "", " ", "a\n\n\nb", "a \n b", "  x   y ", "it's  the\tend\r\n", "\0 a\0b", "É. ÿes!, d'or x,y ,a <|endoftext|>", "a<|endoftext|>b <|ENDOFTEXT|> <unk> c",
          "\x1c a", "a　 b", "word " * 5000, "same", "same"]
 
 
@@ -29,9 +29,7 @@ def _file(name: str) -> str:
 
 @functools.cache
 def _library(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def _direct(path: str, texts) -> list[list[int]]:
@@ -47,6 +45,15 @@ def test_encoder_matches_library(name, texts):
     assert [x.tolist() for x in encoder(path)(pa.array(texts, pa.string()))] == _direct(path, texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_texts_that_spell_out_tokens(name):
+    """Made-up texts with the file's own tokens give the ids of the plain library call."""
+    path = _file(name)
+    for token in _library(path).get_added_tokens_decoder().values():
+        texts = [f"a{token.content}b", token.content * 2, f"say {token.content.upper()} now", "plain words"]
+        assert [x.tolist() for x in encoder(path)(pa.array(texts))] == _direct(path, texts)
+
+
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2 ** 32 - 1)), max_size=1500))
 @settings(max_examples=60, deadline=None)
 def test_codes_round_trip(ids):
