@@ -20,7 +20,7 @@ _GRAM = 10
 
 def word_values(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word that ASCII white space parts, and the cuts between texts."""
-    lists = pc.ascii_split_whitespace(block)
+    lists = pc.ascii_split_whitespace(block.cast(pa.string()))
     flat, offsets = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
     worded = pc.not_equal(flat, "")
     words = flat.filter(worded).dictionary_encode()
@@ -29,8 +29,8 @@ def word_values(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[words.indices.to_numpy()], cuts
 
 
-def _packed(text: str, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-    words = text.encode().split()
+def _packed(data: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    words = data.split()
     return [b" ".join(words[a:b]) for a, b in zip(start.tolist(), end.tolist())]
 
 

@@ -3,14 +3,16 @@
 Each passage (window) of ``length`` symbols has an anchor: of all its runs of
 ``gram`` symbols the one with the least hash. Equal windows have equal anchors,
 and consecutive windows mostly share one, so they go together as one stretch.
-Most stretches are settled by counting: an anchor that occurs once has no
-repeated window, and where all stretches of an anchor are equal every window
-repeats. Only the others, at the borders of repeated passages, go as strings to
-a task that compares their windows. Anchors too frequent for one task are
-counted window by window.
-
-Hashes are 64-bit polynomials. A false match needs two different stretches
-around one anchor, or two equal-keyed windows, to share all 64 bits.
+An anchor that occurs once has no repeated window. Of the others, each different
+stretch goes as a string to the task of its anchor, from two of its places if it
+has as many, and the task compares the windows of all its strings. So the strings
+sent do not grow with the number of copies. Where an anchor has too many different
+stretches for one task, those are cut into windows, which are dealt out by a hash
+of the whole window and compared in the same way.
+
+Hashes are 64-bit polynomials. They choose what to compare; only windows whose
+strings are found equal count as repeated. Further copies of a stretch are told
+by its hash and its anchor's together, 128 bits.
 """
 
 from __future__ import annotations
@@ -35,9 +37,9 @@ _BASE = 0x9E3779B97F4A7C15
 #: Windows hashed at a time; their places fill the last bits of the keys that rank them.
 _CHUNK = 1 << 19
 _PLACES = U64((1 << 21) - 1)
-#: Stretches of one anchor that a task compares; anchors with more are counted window by window.
+#: Strings of one anchor that a task compares; those of anchors with more are dealt out as single windows.
 ANCHOR_STRETCHES = 8_000
-#: Stretches that one comparison takes together.
+#: Strings that one comparison takes together.
 BUCKET_STRETCHES = 4_000
 _FOUND = "key bigint, start bigint, windows bigint, anchor bigint, whole bigint"
 
@@ -48,14 +50,14 @@ class PassageKind:
 
     ``symbols`` gives a block of texts as 64-bit symbol values and the cuts
     between texts; ``strings`` gives the stretches from ``start`` to ``end`` of
-    one text as bytes; ``repeated`` takes such stretches with their numbers of
+    one text, both as bytes; ``repeated`` takes such stretches with their numbers of
     windows and tells of all windows, in order, which occur more than once.
     """
 
     length: int
     gram: int
     symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-    strings: Callable[[str, np.ndarray, np.ndarray], list[bytes]]
+    strings: Callable[[bytes, np.ndarray, np.ndarray], list[bytes]]
     repeated: Callable[[list[bytes], np.ndarray], np.ndarray]
 
 
@@ -132,66 +134,88 @@ def _all_stretches(docs: DataFrame, kind: PassageKind) -> DataFrame:
     return docs.mapInArrow(find, _FOUND)
 
 
-def _settled(found: DataFrame, path: str) -> DataFrame:
-    """Stretches whose anchor occurs twice or more, with ``equal`` (all stretches of the anchor are) and their number.
+def _with_repeated_anchors(found: DataFrame, path: str) -> DataFrame:
+    """Stretches whose anchor occurs twice or more.
 
-    The counts are written to ``path`` first: both sides of the join are then
+    The anchors are written to ``path`` first: both sides of the join are then
     dealt anew, so that Spark can split the rows of a frequent anchor.
     """
-    (found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-     .where(F.col("times") > 1).select("anchor", "times", (F.col("least") == F.col("most")).alias("equal"))
-     .write.parquet(path))
-    anchors = found.sparkSession.read.parquet(path)
-    return found.select("key", "start", "windows", "anchor").join(anchors, "anchor")
+    found.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(path)
+    return found.join(found.sparkSession.read.parquet(path), "anchor")
 
 
-def _open_strings(docs: DataFrame, marks: DataFrame, kind: PassageKind) -> DataFrame:
-    """The stretches left open, as strings, or as single windows where the anchor is too frequent."""
-    mark = F.struct("start", "windows", "anchor", (F.col("times") > ANCHOR_STRETCHES).alias("frequent"))
-    by_text = marks.groupBy("key").agg(F.collect_list(mark).alias("marks"))
+def _two_places(rows: DataFrame, group: list[str], place: list[str]) -> DataFrame:
+    """The first and the last place of each group (one row if they are the same), and ``times``, its number of rows."""
+    at = F.struct(*place)
+    ends = rows.groupBy(*group).agg(F.count("*").alias("times"), F.min(at).alias("first"), F.max(at).alias("last"))
+    return ends.select(*group, "times", F.inline(F.array_distinct(F.array("first", "last"))))
 
+
+def _strings(texts: DataFrame, places: DataFrame, on: list[str], kind: PassageKind) -> DataFrame:
+    """The string at each of ``places`` (``start``, ``windows``, ``anchor``, ``whole``) in the ``text`` with equal ``on``."""
+    marks = places.groupBy(*on).agg(F.collect_list(F.struct("start", "windows", "anchor", "whole")).alias("marks"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, own in zip(batch.column("text"), batch.column("marks")):
+                start, windows = (own.values.field(name).to_numpy() for name in ("start", "windows"))
+                strings = kind.strings(text.as_buffer().to_pybytes(), start, start + windows + kind.length - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [own.values.field("anchor"), own.values.field("whole"), own.values.field("windows"), pa.array(strings, pa.binary())],
+                    ["anchor", "whole", "windows", "text"])
+
+    return texts.join(marks, on).select("text", "marks").mapInArrow(cut, "anchor bigint, whole bigint, windows bigint, text binary")
+
+
+def _single_windows(strings: DataFrame, kind: PassageKind) -> DataFrame:
+    """The hash of every window of each string, and its ``start`` there."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, own in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("marks")):
-                own = own.values
-                start, windows, anchor = (own.field(name).to_numpy() for name in ("start", "windows", "anchor"))
-                frequent = own.field("frequent").to_numpy(zero_copy_only=False)
-                if frequent.any():
-                    values, _ = kind.symbols(pa.array([text.as_py()]))
-                    size = windows[frequent]
-                    at = np.repeat(start[frequent] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                    window = PrefixHashes(values).of(at, at + kind.length).view(np.int64)
-                    yield strings(key, at, np.ones(len(at), np.int64), window, [None] * len(at))
-                start, windows, anchor = start[~frequent], windows[~frequent], anchor[~frequent]
-                yield strings(key, start, windows, anchor, kind.strings(text.as_py(), start, start + windows + kind.length - 1))
-
-    def strings(key, start, windows, anchor, own) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(start), key)), pa.array(start), pa.array(windows), pa.array(anchor), pa.array(own, pa.binary())],
-            ["key", "start", "windows", "anchor", "string"])
-
-    return docs.join(by_text, "key").select("key", "text", "marks").mapInArrow(
-        cut, "key bigint, start bigint, windows bigint, anchor bigint, string binary")
-
-
-def _compared(opened: DataFrame, kind: PassageKind) -> DataFrame:
-    """The part of each opened stretch from its first to its last repeated window."""
-    buckets = max(1, math.ceil(opened.count() / BUCKET_STRETCHES))
+            if not len(batch):
+                continue
+            values, cuts = kind.symbols(batch.column("text"))
+            windows = batch.column("windows").to_numpy()
+            row = np.repeat(np.arange(len(windows)), windows)
+            start = np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
+            at = cuts[row] + start
+            window = PrefixHashes(values).of(at, at + kind.length).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("anchor").take(pa.array(row)), batch.column("whole").take(pa.array(row)), pa.array(start), pa.array(window)],
+                ["anchor", "whole", "start", "window"])
+
+    return strings.mapInArrow(cut, "anchor bigint, whole bigint, start bigint, window bigint")
+
+
+def _compared(strings: DataFrame, kind: PassageKind) -> DataFrame:
+    """The place of the ``first`` and the ``last`` repeated window in each string that has any."""
+    buckets = max(1, math.ceil(strings.count() / BUCKET_STRETCHES))
 
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
         windows = bucket["windows"].to_numpy()
-        repeated = kind.repeated(bucket["string"].to_list(), windows)
-        ends = np.cumsum(windows)
+        repeated = kind.repeated(bucket["text"].to_list(), windows)
         row = np.repeat(np.arange(len(windows)), windows)[repeated]
-        place = np.flatnonzero(repeated) - (ends - windows)[row]
+        place = np.flatnonzero(repeated) - (np.cumsum(windows) - windows)[row]
         rows, first = np.unique(row, return_index=True)
         last = np.append(first[1:], len(row)) - 1
-        start = bucket["start"].to_numpy()[rows]
-        return pd.DataFrame({"key": bucket["key"].to_numpy()[rows], "start": start + place[first],
-                             "end": start + place[last] + kind.length})
+        return pd.DataFrame({"anchor": bucket["anchor"].to_numpy()[rows], "whole": bucket["whole"].to_numpy()[rows],
+                             "first": place[first], "last": place[last]})
+
+    return (strings.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+            .applyInPandas(compare, "anchor bigint, whole bigint, first bigint, last bigint"))
+
 
-    return (opened.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
-            .applyInPandas(compare, "key bigint, start bigint, end bigint"))
+def _compared_by_window(strings: DataFrame, kind: PassageKind, path: str) -> DataFrame:
+    """As ``_compared``, for anchors with too many strings for one task."""
+    _single_windows(strings, kind).write.parquet(path)
+    windows = strings.sparkSession.read.parquet(path)
+    owner = [F.col("anchor").alias("of_anchor"), F.col("whole").alias("of_whole")]
+    places = _two_places(windows, ["window"], ["anchor", "whole", "start"]).where("times > 1").select(
+        *owner, "start", F.lit(1).cast("bigint").alias("windows"), F.col("window").alias("anchor"), F.col("window").alias("whole"))
+    single = _strings(strings.select(*owner, "text"), places, ["of_anchor", "of_whole"], kind)
+    single.write.parquet(f"{path}-strings")
+    repeated = _compared(strings.sparkSession.read.parquet(f"{path}-strings"), kind).select(F.col("anchor").alias("window")).distinct()
+    return (windows.join(repeated, "window").groupBy("anchor", "whole")
+            .agg(F.min("start").alias("first"), F.max("start").alias("last")))
 
 
 def repeated_spans(docs: DataFrame, kind: PassageKind) -> DataFrame:
@@ -203,16 +227,19 @@ def repeated_spans(docs: DataFrame, kind: PassageKind) -> DataFrame:
     All windows of a stretch hold its anchor, so the repeated ones cover it without a gap.
     """
     spark, root = docs.sparkSession, fresh_dir(docs.sparkSession, "repeats")
-    _settled(_all_stretches(docs, kind), f"{root}/anchors").write.parquet(f"{root}/marks")
+    _with_repeated_anchors(_all_stretches(docs, kind), f"{root}/anchors").write.parquet(f"{root}/marks")
     marks = spark.read.parquet(f"{root}/marks")
-    _open_strings(docs, marks.where("not equal"), kind).write.parquet(f"{root}/open")
-    opened = spark.read.parquet(f"{root}/open")
-    single = _settled(opened.where("string is null").withColumn("whole", F.col("anchor")), f"{root}/windows")
-    end = F.col("start") + F.col("windows") + (kind.length - 1)
-    spans = (marks.where("equal").select("key", "start", end.alias("end"))
-             .unionByName(single.select("key", "start", end.alias("end")))
-             .unionByName(_compared(opened.where("string is not null"), kind)))
-    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    places = _two_places(marks, ["anchor", "whole"], ["key", "start", "windows"])
+    _strings(docs, places, ["key"], kind).write.parquet(f"{root}/strings")
+    strings = spark.read.parquet(f"{root}/strings")
+    # few anchors can have this many strings; their list is written so that Spark knows its size before the join
+    (strings.groupBy("anchor").count().where(F.col("count") > ANCHOR_STRETCHES).select("anchor").write.parquet(f"{root}/frequent"))
+    frequent = spark.read.parquet(f"{root}/frequent")
+    repeated = (_compared(strings.join(frequent, "anchor", "left_anti"), kind)
+                .unionByName(_compared_by_window(strings.join(frequent, "anchor", "left_semi"), kind, f"{root}/windows"))
+                .groupBy("anchor", "whole").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + kind.length).alias("end"))
+    return marks.join(repeated, ["anchor", "whole"]).groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
 def distinct_strings(strings: list[bytes], windows: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, Callable]:

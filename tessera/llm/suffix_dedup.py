@@ -26,8 +26,7 @@ def _bytes(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)], cuts
 
 
-def _strings(text: str, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-    data = text.encode()
+def _strings(data: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
 
 
