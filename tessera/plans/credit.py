@@ -4,7 +4,7 @@ single-column ROC analysis, stratified splits and folds, and tree-model searches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.correlation import pair_correlations
@@ -50,6 +50,21 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("label", "rows", (F.col("rows") / F.col("_n")).alias("share"), "neg_per_pos"))
 
 
+def status_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often accounts move from one repayment status to another in a month, and how often a latest move ends in default.
+
+    One account makes five moves; keeping a status is one too. One pass counts all of them.
+    """
+    months = ["PAY_6", "PAY_5", "PAY_4", "PAY_3", "PAY_2", "PAY_0"]
+    moves = F.array(*[F.struct(F.col(a).cast("int").alias("from_status"), F.col(b).cast("int").alias("to_status"),
+                               F.lit(b == months[-1]).alias("last")) for a, b in zip(months, months[1:])])
+    pairs = (accounts(spark, data_dir).select(LABEL, F.inline(moves)).groupBy("from_status", "to_status")
+             .agg(F.count("*").alias("moves"), F.count_if("last").alias("latest"),
+                  F.avg(F.when(F.col("last"), (F.col(LABEL) == 1).cast("double"))).alias("default_rate")))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
+    return pairs.select("from_status", "to_status", "moves", share.alias("share"), "latest", "default_rate")
+
+
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, defaulters and non-defaulters on each side of the stratified split, and their ratio."""
     df = split_accounts(accounts(spark, data_dir))
@@ -166,3 +181,11 @@ FROM (SELECT *, coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS p, coalesce(tp::
               count(*) FILTER (WHERE {LABEL} = 1 AND PAY_0 <= t.threshold) AS fn
             FROM credit_accounts, (SELECT CAST(range AS INTEGER) AS threshold FROM range(-2, 9)) t
             WHERE PAY_0 IS NOT NULL GROUP BY t.threshold) c) m"""
+
+STATUS_MOVES_SQL = f"""
+WITH m AS ({" UNION ALL ".join(
+    f"SELECT {a} AS from_status, {b} AS to_status, {b == 'PAY_0'} AS last, {LABEL} AS label FROM credit_accounts"
+    for a, b in [("PAY_6", "PAY_5"), ("PAY_5", "PAY_4"), ("PAY_4", "PAY_3"), ("PAY_3", "PAY_2"), ("PAY_2", "PAY_0")])})
+SELECT from_status, to_status, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share,
+  count(*) FILTER (last) AS latest, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) FILTER (last) AS default_rate
+FROM m GROUP BY from_status, to_status"""

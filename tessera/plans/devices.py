@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import unit_hash
 from tessera.operators.correlation import pair_correlations
+from tessera.operators.prefix import running_totals
 from tessera.operators.profile import column_profile, describe_columns, pair_density
 from tessera.operators.ranking import rank_rows, top_groups_by_distinct
+from tessera.session import fresh_dir
 from tessera.sources.readings_json import (READING_COLUMNS, parse_reading_lines, quarantined_lines,
                                            valid_readings)
 from tessera.sources.tables import read_table
@@ -243,6 +245,30 @@ def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "device_id", *[f"last.{name}" for name in (*fields, "timestamp")], "readings")
 
 
+def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a device's display stayed red, from the landed readings and the raw feed together.
+
+    A moment is a distinct timestamp of a device, red if any of its readings is. Each moment is numbered by the moments
+    before it that are not red: those of one episode share that number with the moment that ends it, so one aggregate
+    gives the episode and its end. Running totals are cut into time ranges, so a device with very many readings is no
+    single task.
+    """
+    fields = ["device_id", "timestamp", "lcd", "c02_level"]
+    rows = readings(spark, data_dir).select(*fields).unionByName(feed_ingest(spark, data_dir).select(*fields))
+    red = F.col("lcd") == "red"
+    path = f"{fresh_dir(spark, 'device-moments')}/moments"
+    (rows.where("lcd is not null").groupBy("device_id", "timestamp")
+     .agg(F.max(red).alias("red"), F.max(F.when(red, F.col("c02_level"))).alias("c02"))
+     .withColumn("calm", (~F.col("red")).cast("bigint")).write.parquet(path))
+    counted = running_totals(spark.read.parquet(path), ["timestamp"], ["calm"], ["device_id"])
+    at_red = F.when(F.col("red"), F.col("timestamp"))
+    return (counted.groupBy("device_id", (F.col("calm_cum") - F.col("calm")).alias("calm_before"))
+            .agg(F.min(at_red).alias("start_ts"), F.max(at_red).alias("end_ts"),
+                 F.max(F.when(~F.col("red"), F.col("timestamp"))).alias("cleared_ts"),
+                 F.count_if("red").alias("moments"), F.max("c02").alias("max_c02"))
+            .where("moments > 0").drop("calm_before"))
+
+
 # -- reference SQL over a view named device_readings ------------------------------------
 
 def _ranked_sql(where: str, limit: int | None, key: str = "cca3") -> str:
@@ -362,3 +388,17 @@ SELECT device_id, device_name, cca3, temp, humidity, battery_level, c02_level, l
     lcd NULLS LAST) AS place
   FROM (SELECT {", ".join(READING_COLUMNS)} FROM device_readings UNION SELECT {", ".join(READING_COLUMNS)} FROM ({FEED_INGEST_SQL}) f) r) p
 WHERE place = 1"""
+
+ALARM_EPISODES_SQL = f"""
+WITH moments AS (
+  SELECT device_id, timestamp, bool_or(lcd = 'red') AS red, max(CASE WHEN lcd = 'red' THEN c02_level END) AS c02
+  FROM (SELECT device_id, timestamp, lcd, c02_level FROM device_readings
+        UNION ALL SELECT device_id, timestamp, lcd, c02_level FROM ({FEED_INGEST_SQL}) f) r
+  WHERE lcd IS NOT NULL GROUP BY device_id, timestamp),
+placed AS (
+  SELECT *, lead(timestamp) OVER d AS next_ts, row_number() OVER d - row_number() OVER (PARTITION BY device_id, red ORDER BY timestamp) AS run
+  FROM moments WINDOW d AS (PARTITION BY device_id ORDER BY timestamp))
+SELECT e.device_id, start_ts, end_ts, p.next_ts AS cleared_ts, moments, max_c02
+FROM (SELECT device_id, min(timestamp) AS start_ts, max(timestamp) AS end_ts, count(*) AS moments, max(c02) AS max_c02
+      FROM placed WHERE red GROUP BY device_id, run) e
+JOIN placed p ON p.device_id = e.device_id AND p.timestamp = e.end_ts"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.calendar import interval_day
 from tessera.functions.columns import decimal_comma_number
+from tessera.session import fresh_dir
 from tessera.sources.delimited import fields
 from tessera.sources.tables import read_table
 
@@ -68,6 +70,24 @@ def write_export_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
+def peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's quarter-hour of highest total load, ties to the earliest, and every meter's share of that load.
+
+    A stamp ends its quarter-hour, so midnight belongs to the day before. Loads are added as exact decimals.
+    """
+    path = f"{fresh_dir(spark, 'meter-peaks')}/loads"
+    export_ingest(spark, data_dir).withColumn("day", interval_day("reading_ts")).write.parquet(path)
+    loads = spark.read.parquet(path)
+    totals = loads.groupBy("day", "reading_ts").agg(F.sum(F.col("load_kw").cast("decimal(38,15)")).alias("total"))
+    highest = F.min_by(F.struct("reading_ts", "total"), F.struct((-F.col("total")).alias("least"), "reading_ts"))
+    peaks = totals.groupBy("day").agg(highest.alias("peak")).select(
+        "day", F.col("peak.reading_ts").alias("peak_ts"), F.col("peak.total").cast("double").alias("total_kw"))
+    own = (loads.join(peaks, "day").groupBy("day", "meter_id", "peak_ts", "total_kw")
+           .agg(F.max(F.when(F.col("reading_ts") == F.col("peak_ts"), F.col("load_kw"))).alias("load_kw"), F.max("load_kw").alias("own_peak_kw")))
+    return own.select("day", "meter_id", "peak_ts", "total_kw", "load_kw",
+                      F.try_divide("load_kw", "total_kw").alias("share"), "own_peak_kw")
+
+
 # -- reference SQL over a view named meter_exports --------------------------------------
 
 _FIELDS = "list_transform(string_split({}, ';'), lambda x: regexp_replace(x, '^\"((?s).*)\"$', '\\1'))"
@@ -82,3 +102,12 @@ SELECT meter_id, reading_ts, min(CAST(replace(load_text, ',', '.') AS DOUBLE)) A
 WHERE reading_ts IS NOT NULL AND meter_id <> '' AND regexp_full_match(load_text, '-?[0-9]+(,[0-9]+)?')
 GROUP BY meter_id, reading_ts
 HAVING min(CAST(replace(load_text, ',', '.') AS DOUBLE)) = max(CAST(replace(load_text, ',', '.') AS DOUBLE))"""
+
+PEAK_SHARES_SQL = f"""
+WITH loads AS (SELECT *, CAST(reading_ts - INTERVAL 15 MINUTES AS DATE) AS day FROM ({EXPORT_INGEST_SQL}) e),
+totals AS (SELECT day, reading_ts, sum(CAST(load_kw AS DECIMAL(38,12))) AS total FROM loads GROUP BY day, reading_ts),
+peaks AS (SELECT day, reading_ts AS peak_ts, CAST(total AS DOUBLE) AS total_kw FROM totals
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY total DESC, reading_ts) = 1)
+SELECT day, meter_id, peak_ts, total_kw, max(load_kw) FILTER (reading_ts = peak_ts) AS load_kw,
+  CASE WHEN total_kw <> 0 THEN max(load_kw) FILTER (reading_ts = peak_ts) / total_kw END AS share, max(load_kw) AS own_peak_kw
+FROM loads JOIN peaks USING (day) GROUP BY day, meter_id, peak_ts, total_kw"""

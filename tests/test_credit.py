@@ -18,6 +18,7 @@ SQL_CASES = [
     (K.pay0_roc, K.PAY0_ROC_SQL),
     (K.pay0_pr_curve, K.PAY0_PR_CURVE_SQL),
     (K.pay0_threshold_sweep, K.PAY0_THRESHOLD_SWEEP_SQL),
+    (K.status_moves, K.STATUS_MOVES_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.prefix import running_totals
 from tessera.plans import devices as D
 from tests.compare import assert_same, duck
 
@@ -28,6 +29,7 @@ SQL_CASES = [
     (D.numeric_correlations, D.NUMERIC_CORRELATIONS_SQL, None),
     (D.country_health, D.COUNTRY_HEALTH_SQL, None),
     (D.density_grid, D.PAIR_DENSITY_SQL, None),
+    (D.alarm_episodes, D.ALARM_EPISODES_SQL, None),
 ]
 
 
@@ -124,3 +126,10 @@ def test_feed_parse_rules(spark):
 def test_latest_status(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(D.latest_status(spark, data_dir), duck(data_dir, D.LATEST_STATUS_SQL))
+
+
+def test_alarm_episodes_in_time_ranges(spark, sf001, monkeypatch):
+    """Episodes stay whole when running totals are cut into many time ranges."""
+    whole = D.alarm_episodes(spark, sf001).toPandas()
+    monkeypatch.setattr(D, "running_totals", lambda *args: running_totals(*args, rows_per_range=500))
+    assert_same(D.alarm_episodes(spark, sf001), whole)

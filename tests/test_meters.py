@@ -21,6 +21,7 @@ SQL_CASES = [
     (M.day_calendar, M.DAY_CALENDAR_SQL),
     (M.gap_report, M.GAP_REPORT_SQL),
     (meter_exports.export_ingest, meter_exports.EXPORT_INGEST_SQL),
+    (meter_exports.peak_shares, meter_exports.PEAK_SHARES_SQL),
 ]
 
 
