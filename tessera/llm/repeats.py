@@ -38,7 +38,7 @@ _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 19
 _PLACES = U64((1 << 21) - 1)
 #: Strings of one anchor that a task compares; those of anchors with more are dealt out as single windows.
-ANCHOR_STRETCHES = 8_000
+ANCHOR_STRETCHES = 2_000
 #: Strings that one comparison takes together.
 BUCKET_STRETCHES = 4_000
 _FOUND = "key bigint, start bigint, windows bigint, anchor bigint, whole bigint"
@@ -235,9 +235,11 @@ def repeated_spans(docs: DataFrame, kind: PassageKind) -> DataFrame:
     # few anchors can have this many strings; their list is written so that Spark knows its size before the join
     (strings.groupBy("anchor").count().where(F.col("count") > ANCHOR_STRETCHES).select("anchor").write.parquet(f"{root}/frequent"))
     frequent = spark.read.parquet(f"{root}/frequent")
-    repeated = (_compared(strings.join(frequent, "anchor", "left_anti"), kind)
-                .unionByName(_compared_by_window(strings.join(frequent, "anchor", "left_semi"), kind, f"{root}/windows"))
-                .groupBy("anchor", "whole").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    (_compared(strings.join(frequent, "anchor", "left_anti"), kind)
+     .unionByName(_compared_by_window(strings.join(frequent, "anchor", "left_semi"), kind, f"{root}/windows"))
+     .groupBy("anchor", "whole").agg(F.min("first").alias("first"), F.max("last").alias("last")).write.parquet(f"{root}/repeated"))
+    # written as well, so that Spark can split the rows of a stretch that very many texts share
+    repeated = spark.read.parquet(f"{root}/repeated")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + kind.length).alias("end"))
     return marks.join(repeated, ["anchor", "whole"]).groupBy("key").agg(F.collect_list(span).alias("spans"))
 
