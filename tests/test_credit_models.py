@@ -144,3 +144,19 @@ def test_tree_comparison(spark, sf001):
     assert len(got) == 4 and got[["accuracy", "precision", "recall", "f1", "auc"]].stack().between(0, 1).all()
     total = got.precision + got.recall
     assert np.allclose(got.f1 * total, 2 * got.precision * got.recall)
+
+
+def test_account_scores(spark, sf001):
+    got = CM.account_scores(spark, sf001).toPandas()
+    label = CM.accounts(spark, sf001).select("ID", CM.LABEL).toPandas().set_index("ID")[CM.LABEL]
+    assert sorted(got["ID"]) == sorted(label.index) and got["probability"].between(0, 1).all()
+    got = got.sort_values(["probability", "ID"], ascending=[False, True]).reset_index(drop=True)
+    assert got["band"].tolist() == [-(-10 * rank // len(got)) for rank in range(1, len(got) + 1)]
+    got["label"] = label.loc[got["ID"]].to_numpy()
+    assert np.allclose(got["band_default_rate"], got.groupby("band")["label"].transform("mean"))
+    defaults = got.groupby("fold")["label"].sum()
+    assert len(defaults) == 5 and defaults.max() - defaults.min() <= 1
+    assert abs(got["probability"].mean() - got["label"].mean()) < 0.05
+    ranks = got["probability"].rank()
+    ones = got["label"].sum()
+    assert (ranks[got["label"] == 1].sum() - ones * (ones + 1) / 2) / (ones * (len(got) - ones)) > 0.6
