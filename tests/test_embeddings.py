@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tessera.operators.embeddings import locally_linear, neighbour_shares, tsne
+from tessera.operators.embeddings import locally_linear, neighbour_shares, slices, tsne
 from tessera.plans import digits, meters
 
 
@@ -60,3 +61,10 @@ def test_digit_and_meter_maps(spark, sf001):
     np.fill_diagonal(d, np.inf)
     assert (place.label.to_numpy()[d.argmin(1)] == place.label.to_numpy()).mean() > 0.8
     assert meters.profile_tsne(spark, sf001).count() == meters.profile_vectors(spark, sf001).count()
+
+
+def test_rows_are_placed_a_few_at_a_time():
+    batches = [pd.DataFrame({"id": range(1300)}), pd.DataFrame({"id": []}), pd.DataFrame({"id": [1300]})]
+    parts = list(slices(batches))
+    assert max(len(part) for part in parts) <= 512
+    assert pd.concat(parts)["id"].tolist() == list(range(1301))
