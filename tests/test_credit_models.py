@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.ensembles import fit_extra_trees, fit_extra_trees_grouped
+from tessera.operators.sampling import near_lowest
 from tessera.plans import credit as K
 from tessera.plans import credit_models as CM
 
@@ -160,3 +161,11 @@ def test_account_scores(spark, sf001):
     ranks = got["probability"].rank()
     ones = got["label"].sum()
     assert (ranks[got["label"] == 1].sum() - ones * (ones + 1) / 2) / (ones * (len(got) - ones)) > 0.6
+
+
+def test_few_rows_are_sorted_for_the_lowest_hashes(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("place")).cache()
+    near = near_lowest(rows, "place", 500)
+    assert near.count() < 2000
+    assert near.orderBy("place").limit(500).collect() == rows.orderBy("place").limit(500).collect()
+    assert near_lowest(rows, "place", 30_000).count() == 20_000
