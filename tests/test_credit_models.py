@@ -169,3 +169,12 @@ def test_few_rows_are_sorted_for_the_lowest_hashes(spark):
     assert near.count() < 2000
     assert near.orderBy("place").limit(500).collect() == rows.orderBy("place").limit(500).collect()
     assert near_lowest(rows, "place", 30_000).count() == 20_000
+
+
+def test_extra_trees_finish_below_shared_levels(spark):
+    """Made-up labels that follow no simple rule; nodes of more than 20 rows are cut level by level first."""
+    df = spark.range(200).selectExpr("array(double(id), double(id * 7 % 31)) AS x", "double(id * id % 5 < 2) AS y", "array(0) AS groups")
+    model, = fit_extra_trees_grouped(df, "x", "y", "groups", 1, n_trees=2, seed=3, task_rows=20)
+    scored = model.predict_proba(df, ["y"]).toPandas()
+    assert (scored.y == scored.probability1).all()
+    assert all(sorted(tree) == list(range(len(tree))) for tree in model.trees)
