@@ -178,3 +178,11 @@ def test_extra_trees_finish_below_shared_levels(spark):
     scored = model.predict_proba(df, ["y"]).toPandas()
     assert (scored.y == scored.probability1).all()
     assert all(sorted(tree) == list(range(len(tree))) for tree in model.trees)
+
+
+def test_all_trees_of_a_forest_label_as_the_forest_does(spark, sf001):
+    rows = CM.stratified_frames(spark, sf001).where("split = 'train'")
+    model = CM._forest(6, 5).fit(rows)
+    hits = CM._size_hits(model, rows, [1, 6]).agg({"_n1": "avg", "_n6": "avg"}).first()
+    assert hits["avg(_n6)"] == pytest.approx(CM.accuracy_of(model.transform(rows), "label"), abs=1e-3)
+    assert 0.5 < hits["avg(_n1)"] < 1
