@@ -137,3 +137,8 @@ def test_map_keeps_neighbours(spark, sf001):
     kept = [len(set(a) & set(b)) for a, b in zip(near, on_map)]
     assert rows.kept.tolist() == kept
     assert rows.mean_share.unique().tolist() == [pytest.approx(np.mean(kept) / 5)] and rows.mean_share.iloc[0] >= 0.3
+
+
+def test_approx_neighbours_compare_pixels_as_bytes(spark, sf001):
+    plan = DG.approx_neighbours(spark, sf001)._jdf.queryExecution().analyzed().toString()
+    assert "as tinyint" in plan
