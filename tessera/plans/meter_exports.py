@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tessera.sources.delimited import fields
 from tessera.sources.tables import read_table
 
 TABLE = "meter_exports"
+#: Characters of exported lines whose loads meet in one task; about a million loads.
+TASK_CHARACTERS = 2 ** 23
 STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -40,7 +44,11 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
              .withColumn("load_kw", decimal_comma_number("load_text"))
              .withColumn("reason", F.when(F.col("meter_id") == "", "load without a meter id")
                          .when(F.col("load_kw").isNull(), "unreadable load text")))
-    readings = (loads.where("reason is null").groupBy("meter_id", "reading_ts")
+    # compressed lines hold many loads, so tasks are cut by text; dealt first, equal readings are never gathered before they meet
+    tasks = math.ceil((lines.agg(F.sum(F.length("line"))).first()[0] or 1) / TASK_CHARACTERS)
+    readings = (loads.where("reason is null").select("meter_id", "reading_ts", "load_kw")
+                .repartition(max(tasks, lines.sparkSession.sparkContext.defaultParallelism), "meter_id", "reading_ts")
+                .groupBy("meter_id", "reading_ts")
                 .agg(F.min("load_kw").alias("load_kw"), F.max("load_kw").alias("most")))
     disagree = readings.where("load_kw <> most").select(
         "meter_id", "reading_ts", F.concat_ws(" / ", "load_kw", "most").alias("text"), F.lit("loads disagree").alias("reason"))

@@ -161,3 +161,13 @@ def test_export_quarantine(spark):
     found = sorted((row.source_file or "", row.line_number or 0, row.meter_id or "", row.reason.split()[0]) for row in quarantine.collect())
     assert found == [("", 0, "MT_2", "loads"), ("a", 2, "", "load"), ("a", 2, "MT_2", "unreadable"), ("a", 3, "", "number"), ("a", 4, "", "number"),
                      ("a", 5, "", "no"), ("a", 6, "", "load"), ("a", 6, "MT_1", "unreadable"), ("b", 2, "", "file")]
+
+
+def test_exports_are_dealt_to_tasks_by_their_text(spark, monkeypatch):
+    """A made-up export of 40 lines with 3 loads each; equal readings still meet."""
+    lines = [(f"file{i % 2}", 1 + i // 2, ";" + ";".join(f'"MT_{m}"' for m in range(3)) if i < 2 else f'"2014-01-06 {i // 2:02}:15:00";1,5;2;0')
+             for i in range(42)]
+    monkeypatch.setattr(meter_exports, "TASK_CHARACTERS", 50)
+    table, _ = meter_exports.parse_exports(spark.createDataFrame(lines, "source_file string, line_number int, line string"))
+    assert table.count() == 60
+    assert table.rdd.getNumPartitions() == -(-sum(len(line) for *_, line in lines) // 50)
